@@ -211,9 +211,10 @@ def account_identity_groups(accounts: DataFrame, max_iterations: int = 100) -> D
 MERGED_COLUMNS = ("id", "updated", "email", "region", "lat", "lng", "role", "is_active")
 
 
-def snapshot_rows(accounts: DataFrame) -> DataFrame:
-    """Account snapshots in the merged-table shape (no sensitive fields)."""
+def snapshot_rows(accounts: DataFrame, *extra: Column) -> DataFrame:
+    """Account snapshots in the merged-table shape (no sensitive fields), plus ``extra``."""
     return accounts.select(
+        *extra,
         "id",
         instant("updated").alias("updated"),
         "email",

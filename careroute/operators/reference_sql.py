@@ -144,8 +144,8 @@ LOCATION_LOOKUP_BATCH_SQL = "WITH " + CURRENT_ACCOUNTS_CTE + """,
 q AS (
   SELECT lookup_id,
          CASE WHEN (patient_id IS NULL) = (councillor_id IS NULL) THEN 'invalid' WHEN patient_id IS NOT NULL THEN 'patient' ELSE 'councillor' END AS kind,
-         CASE WHEN regexp_full_match(trim(coalesce(patient_id, councillor_id)), '[0-9]+')
-              THEN try_cast(trim(coalesce(patient_id, councillor_id)) AS BIGINT) END AS rid
+         CASE WHEN regexp_full_match(regexp_replace(coalesce(patient_id, councillor_id), '^\s+|\s+$', '', 'g'), '[0-9]+')
+              THEN try_cast(regexp_replace(coalesce(patient_id, councillor_id), '^\s+|\s+$', '', 'g') AS BIGINT) END AS rid
   FROM location_lookups),
 r AS (SELECT 'patient' AS kind, id, user_id FROM patients UNION ALL SELECT 'councillor', id, user_id FROM councillors),
 j AS (
@@ -158,3 +158,37 @@ SELECT lookup_id,
             WHEN account_id IS NULL THEN 'unknown_account' WHEN NOT located THEN 'no_location' ELSE 'ok' END AS status
 FROM j
 """
+
+HASH_STATE_DOCUMENTS_SQL = """
+WITH h AS (SELECT namespace, field, CASE WHEN json_valid(value) THEN value END AS v FROM hash_state),
+d AS (
+  SELECT namespace, field,
+    CASE WHEN json_type(v, '$.account_id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.account_id') AS BIGINT) END AS account_id,
+    CASE WHEN json_type(v, '$.region') = 'VARCHAR' THEN json_extract_string(v, '$.region') END AS region,
+    CASE WHEN json_type(v, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(v, '$.lat') AS DOUBLE) END AS lat,
+    CASE WHEN json_type(v, '$.lng') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(v, '$.lng') AS DOUBLE) END AS lng,
+    CASE WHEN json_type(v, '$.user_id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.user_id') AS BIGINT) END AS user_id,
+    CASE WHEN json_type(v, '$.id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.id') AS BIGINT) END AS id,
+    CASE WHEN regexp_full_match(field, '[+-]?[0-9]+') THEN try_cast(field AS BIGINT) END AS fi
+  FROM h)
+SELECT namespace, field, account_id, region, lat, lng, user_id, id,
+       NOT coalesce(fi = account_id, false) AS key_mismatch FROM d
+"""
+
+MERGED_ACCOUNTS_SQL = "WITH " + CURRENT_ACCOUNTS_CTE + """
+SELECT id, updated_ts AS updated, email, address.region AS region, address.location.lat AS lat,
+       address.location.lng AS lng, role, is_active FROM cur
+"""
+
+# New location documents per hash: role rows joined to current accounts, greatest role id.
+LOCATION_DOCUMENTS_SQL = "WITH " + CURRENT_ACCOUNTS_CTE + """,
+roles AS (SELECT 'joined_table' AS namespace, id, user_id FROM patients
+          UNION ALL SELECT 'joined_table_1', id, user_id FROM councillors),
+best AS (
+  SELECT namespace, pts.account_id, max(r.id) AS id FROM roles r JOIN pts ON r.user_id = pts.account_id
+  GROUP BY ALL)
+SELECT b.namespace, CAST(b.account_id AS VARCHAR) AS field,
+       json_object('account_id', b.account_id, 'region', pts.region, 'lat', pts.lat, 'lng', pts.lng,
+                   'user_id', b.account_id, 'id', b.id)::VARCHAR AS value
+FROM best b JOIN pts USING (account_id)
+"""

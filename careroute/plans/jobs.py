@@ -221,3 +221,136 @@ def kv_key_activity_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def kv_top_keys(spark: SparkSession, base: str) -> DataFrame:
     return KV.kv_top_keys(*_t(spark, base, "kv_log"), n=10)
+
+
+# Keyed store, documents and snapshots
+
+
+def hash_state_documents(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.operators.documents import decode_documents
+
+    return decode_documents(*_t(spark, base, "hash_state"))
+
+
+def location_lookup_batch(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.operators.lookups import location_lookup_batch as op
+
+    return op(*_t(spark, base, "location_lookups", "patients", "councillors", "accounts"))
+
+
+def _publish(spark: SparkSession, base: str, role_table: str, namespace: str) -> DataFrame:
+    from careroute.operators.documents import location_documents
+    from careroute.session import new_work_dir
+    from careroute.sinks import hash_store
+
+    accounts, roles, state = _t(spark, base, "accounts", role_table, "hash_state")
+    root = new_work_dir(spark, "hash_store")
+    hash_store.seed(spark, state.where(F.col("namespace") == namespace), root)
+    out = hash_store.publish(spark, location_documents(roles, accounts), root, namespace)
+    return out.select("namespace", "field", "value")
+
+
+def publish_patient_locations(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert one document per patient account into the 'joined_table' hash; returns the
+    namespace's new state as written."""
+    from careroute.operators.documents import PATIENT_HASH
+
+    return _publish(spark, base, "patients", PATIENT_HASH)
+
+
+def publish_councillor_locations(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert one document per councillor account into the 'joined_table_1' hash."""
+    from careroute.operators.documents import COUNCILLOR_HASH
+
+    return _publish(spark, base, "councillors", COUNCILLOR_HASH)
+
+
+def publish_change_set(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.operators.documents import COUNCILLOR_HASH, PATIENT_HASH, change_set, location_documents
+
+    accounts, patients, councillors, state = _t(spark, base, "accounts", "patients", "councillors", "hash_state")
+    new = location_documents(patients, accounts).select(F.lit(PATIENT_HASH).alias("namespace"), "field", "value")
+    new = new.unionByName(
+        location_documents(councillors, accounts).select(F.lit(COUNCILLOR_HASH).alias("namespace"), "field", "value")
+    )
+    return change_set(new, state)
+
+
+def snapshot_councillor_locations(spark: SparkSession, base: str) -> DataFrame:
+    """Write the located councillors as the 'councillor_locations' snapshot and read it back."""
+    from careroute.session import new_work_dir
+    from careroute.sinks.snapshot import read_snapshot, write_snapshot
+
+    accounts, councillors = _t(spark, base, "accounts", "councillors")
+    root = new_work_dir(spark, "snapshots")
+    write_snapshot(R.located_role_keys(councillors, accounts), root, "councillor_locations")
+    return read_snapshot(spark, root, "councillor_locations")
+
+
+def merge_account_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Apply the account snapshots batch by batch (one batch per calendar quarter of
+    ``created``) to a written current-accounts table, each merge a new version."""
+    from careroute.session import new_work_dir
+    from careroute.sinks.versioned import read_latest, write_version
+
+    accounts = read_table(spark, base, "accounts")
+    rows = A.snapshot_rows(accounts, F.date_trunc("quarter", A.instant("created")).alias("_batch"))
+    root = new_work_dir(spark, "current_accounts")
+    keys = [r[0] for r in rows.select("_batch").distinct().orderBy("_batch").collect()]
+    for key in keys:
+        batch = rows.where(F.col("_batch").eqNullSafe(F.lit(key))).drop("_batch")
+        write_version(A.merge_snapshots(read_latest(spark, root), batch), root)
+    return read_latest(spark, root).select(*A.MERGED_COLUMNS)
+
+
+# Landing raw records
+
+
+def ingest_account_records(spark: SparkSession, base: str) -> DataFrame:
+    """Validate landed account records; write typed accounts and a quarantine as tables;
+    return the typed rows, flattened, as read back."""
+    from careroute.session import new_work_dir
+    from careroute.sources import records as REC
+
+    root = new_work_dir(spark, "account_ingest")
+    validated = REC.validate_accounts(read_table(spark, base, "account_records"))
+    REC.typed_accounts(validated).write.parquet(f"{root}/accounts")
+    REC.quarantine(validated).write.parquet(f"{root}/quarantine")
+    return REC.flat_accounts(spark.read.parquet(f"{root}/accounts"))
+
+
+def parse_accounts_strict(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.session import new_work_dir
+    from careroute.sources import records as REC
+
+    root = new_work_dir(spark, "strict_accounts")
+    ok, bad = REC.strict_accounts(read_table(spark, base, "account_records"))
+    ok.write.parquet(f"{root}/accounts")
+    bad.write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/accounts")
+
+
+def infer_role_schema(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.sources.records import role_fields
+
+    return role_fields(read_table(spark, base, "account_records"))
+
+
+def ingest_role_records(spark: SparkSession, base: str) -> DataFrame:
+    """Write one typed table per role collection (every field any record carries) and a
+    quarantine; return the common role columns of the valid rows."""
+    from careroute.session import new_work_dir
+    from careroute.sources import records as REC
+
+    root = new_work_dir(spark, "role_ingest")
+    records = read_table(spark, base, "account_records")
+    validated = REC.validate_roles(records).checkpoint()
+    fields = REC.role_fields(records).collect()
+    for coll in REC.ROLE_COLLECTIONS:
+        schema = [(r["field"], r["spark_type"]) for r in fields if r["collection"] == coll]
+        if schema:
+            REC.typed_role_table(validated, coll, schema).write.parquet(f"{root}/{coll}")
+    validated.where(F.col("reason").isNotNull()).select("landing_id", "collection", "reason").write.parquet(
+        f"{root}/quarantine"
+    )
+    return REC.role_summary(validated)

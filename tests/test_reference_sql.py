@@ -38,6 +38,10 @@ CASES = {
     "late_request_report": RS.LATE_REQUEST_REPORT_SQL,
     "duplicate_request_report": RS.DUPLICATE_REQUEST_REPORT_SQL,
     "route_detour_factor": RS.ROUTE_DETOUR_FACTOR_SQL,
+    "hash_state_documents": S.HASH_STATE_DOCUMENTS_SQL,
+    "location_lookup_batch": S.LOCATION_LOOKUP_BATCH_SQL,
+    "snapshot_councillor_locations": S.LOCATED_COUNCILLORS_SQL,
+    "merge_account_snapshots": S.MERGED_ACCOUNTS_SQL,
     "kv_apply_deletes": KS.KV_APPLY_DELETES_SQL,
     "kv_latest": KS.KV_LATEST_SQL,
     "kv_get": KS.KV_GET_SQL,
