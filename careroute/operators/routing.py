@@ -70,12 +70,8 @@ def distinct_requests(pair_requests: DataFrame) -> DataFrame:
     return pair_requests.dropDuplicates(["request_id"])
 
 
-def resolve_pair_keys(pairs: DataFrame, patients: DataFrame, councillors: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Resolve distinct (patient_id, councillor_id) pairs to both points and regions.
-
-    Adds ``p_found, p_account, p_located, patient_lat, patient_lng, patient_region`` and the
-    same for the councillor (``c_*``).  Left joins: nothing is dropped.
-    """
+def located_role_frames(patients: DataFrame, councillors: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What each patient and councillor resolves to, ready to join to pairs."""
     p = role_locations(patients, accounts).select(
         F.col("id").alias("_pid"),
         F.col("account_found").alias("p_account"),
@@ -92,12 +88,27 @@ def resolve_pair_keys(pairs: DataFrame, patients: DataFrame, councillors: DataFr
         F.col("lng").alias("councillor_lng"),
         F.col("region").alias("councillor_region"),
     )
+    return p, c
+
+
+def resolve_with(pairs: DataFrame, p: DataFrame, c: DataFrame) -> DataFrame:
+    """Join pairs to prepared role frames (left joins: nothing is dropped)."""
     j = pairs.join(p, pairs["patient_id"] == p["_pid"], "left").join(c, pairs["councillor_id"] == c["_cid"], "left")
     return j.withColumn("p_found", F.col("_pid").isNotNull()).withColumn("c_found", F.col("_cid").isNotNull()).drop(
         "_pid", "_cid"
     )
 
 
+def resolve_pair_keys(pairs: DataFrame, patients: DataFrame, councillors: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Resolve distinct (patient_id, councillor_id) pairs to both points and regions.
+
+    Adds ``p_found, p_account, p_located, patient_lat, patient_lng, patient_region`` and the
+    same for the councillor (``c_*``).  Left joins: nothing is dropped.
+    """
+    p, c = located_role_frames(patients, councillors, accounts)
+    return resolve_with(pairs, p, c)
+
+
 def _status(route_found: Column) -> Column:
     return (
         F.when(~F.col("p_found"), "unknown_patient")
@@ -109,12 +120,12 @@ def _status(route_found: Column) -> Column:
     )
 
 
-def answer_pairs(pairs: DataFrame, patients, councillors, accounts, route_responses) -> DataFrame:
-    """Resolved pairs with the leg's latest usable route, ``status``, ``distance`` and
-    ``travelTimeInSeconds`` (null unless ok)."""
-    resolved = resolve_pair_keys(pairs, patients, councillors, accounts)
-    routes = latest_usable_per_leg(route_responses).select(
-        *[F.col(c).alias("_" + c) for c in LEG], "distance", F.col("travel_time_s").alias("_tt")
+def answer_with(pairs: DataFrame, p: DataFrame, c: DataFrame, best_routes: DataFrame) -> DataFrame:
+    """Pairs resolved against prepared role frames and per-leg best routes, with
+    ``status``, ``distance`` and ``travelTimeInSeconds`` (null unless ok)."""
+    resolved = resolve_with(pairs, p, c)
+    routes = best_routes.select(
+        *[F.col(col).alias("_" + col) for col in LEG], "distance", F.col("travel_time_s").alias("_tt")
     )
     on = (
         (resolved["patient_lat"] == routes["_from_lat"])
@@ -127,25 +138,41 @@ def answer_pairs(pairs: DataFrame, patients, councillors, accounts, route_respon
     ok = status == "ok"
     return j.select(
         *pairs.columns,
-        *[c for c in resolved.columns if c not in pairs.columns],
+        *[col for col in resolved.columns if col not in pairs.columns],
         F.when(ok, F.col("distance")).alias("distance"),
         F.when(ok, F.col("_tt")).alias("travelTimeInSeconds"),
         status.alias("status"),
     )
 
 
+def answer_pairs(pairs: DataFrame, patients, councillors, accounts, route_responses) -> DataFrame:
+    """Resolved pairs with the leg's latest usable route, ``status``, ``distance`` and
+    ``travelTimeInSeconds`` (null unless ok)."""
+    p, c = located_role_frames(patients, councillors, accounts)
+    return answer_with(pairs, p, c, latest_usable_per_leg(route_responses))
+
+
+ANSWER_COLUMNS = (
+    "request_id", "patient_id", "councillor_id", "distance", "travelTimeInSeconds", "councillor_region", "status",
+)
+
+
+def answer_requests_with(reqs: DataFrame, p: DataFrame, c: DataFrame, best_routes: DataFrame) -> DataFrame:
+    """Answers for distinct requests: resolved once per distinct pair, joined back."""
+    pairs = reqs.select("patient_id", "councillor_id").distinct()
+    answered = answer_with(pairs, p, c, best_routes).select(
+        "patient_id", "councillor_id", "distance", "travelTimeInSeconds", "councillor_region", "status"
+    )
+    return reqs.join(answered, ["patient_id", "councillor_id"], "inner").select(*ANSWER_COLUMNS)
+
+
 def pair_routes(pair_requests, patients, councillors, accounts, route_responses) -> DataFrame:
     """Distance, travel time and councillor region for every distinct request, with a
     status naming the first missing piece: unknown_patient, unknown_councillor,
     unknown_account, no_location, no_route, or ok."""
     reqs = distinct_requests(pair_requests).select("request_id", "patient_id", "councillor_id")
-    pairs = reqs.select("patient_id", "councillor_id").distinct()
-    answered = answer_pairs(pairs, patients, councillors, accounts, route_responses).select(
-        "patient_id", "councillor_id", "distance", "travelTimeInSeconds", "councillor_region", "status"
-    )
-    return reqs.join(answered, ["patient_id", "councillor_id"], "inner").select(
-        "request_id", "patient_id", "councillor_id", "distance", "travelTimeInSeconds", "councillor_region", "status"
-    )
+    p, c = located_role_frames(patients, councillors, accounts)
+    return answer_requests_with(reqs, p, c, latest_usable_per_leg(route_responses))
 
 
 def pair_route_responses(routes: DataFrame) -> DataFrame:

@@ -354,3 +354,90 @@ def ingest_role_records(spark: SparkSession, base: str) -> DataFrame:
         f"{root}/quarantine"
     )
     return REC.role_summary(validated)
+
+
+# Streams (bounded replays of a table folder; a rerun with the same folders resumes)
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    from careroute.session import new_work_dir
+
+    root = new_work_dir(spark, job)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def request_dedup_stream(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.sources.tables import stream_table
+    from careroute.streaming.requests import dedup_requests
+
+    out, ckpt = _stream_dirs(spark, "request_dedup")
+    return dedup_requests(stream_table(spark, base, "pair_requests"), out, ckpt)
+
+
+def prepared_answer_tables(spark: SparkSession, base: str, root: str):
+    """Write what answering needs (resolved roles, best route per leg) once, for the stream
+    to join each micro-batch against, and return them as read back."""
+    accounts, patients, councillors, routes = _t(spark, base, "accounts", "patients", "councillors", "route_responses")
+    p, c = RT.located_role_frames(patients, councillors, accounts)
+    p.write.parquet(f"{root}/patients")
+    c.write.parquet(f"{root}/councillors")
+    RT.latest_usable_per_leg(routes).write.parquet(f"{root}/routes")
+    return tuple(spark.read.parquet(f"{root}/{n}") for n in ("patients", "councillors", "routes"))
+
+
+def answer_stream_with(spark: SparkSession, base: str, dims_root: str, out: str, ckpt: str) -> DataFrame:
+    from careroute.sources.tables import stream_table
+    from careroute.streaming.requests import answer_requests
+
+    p, c, routes = prepared_answer_tables(spark, base, dims_root)
+    return answer_requests(
+        stream_table(spark, base, "pair_requests"), lambda b: RT.answer_requests_with(b, p, c, routes), out, ckpt
+    )
+
+
+def pair_routes_stream(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.session import new_work_dir
+
+    root = new_work_dir(spark, "pair_routes_stream")
+    return answer_stream_with(spark, base, f"{root}/dims", f"{root}/out", f"{root}/checkpoint")
+
+
+def request_counts_windowed(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly request counts per councillor from the request stream; at the end of the
+    replay, windows still open in the state are read from the checkpoint and added."""
+    from careroute.sources.tables import stream_table
+    from careroute.streaming.requests import count_windows, open_windows
+
+    out, ckpt = _stream_dirs(spark, "request_counts_windowed")
+    emitted = count_windows(stream_table(spark, base, "pair_requests"), out, ckpt)
+    return emitted.unionByName(open_windows(spark, ckpt))
+
+
+def kv_state_stream(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.session import new_work_dir
+    from careroute.sources.tables import stream_table
+    from careroute.streaming.tables import maintain_kv_state
+
+    root = new_work_dir(spark, "kv_state_stream")
+    return maintain_kv_state(stream_table(spark, base, "kv_log"), f"{root}/store", f"{root}/checkpoint")
+
+
+def route_cache_stream(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.session import new_work_dir
+    from careroute.sources.tables import stream_table
+    from careroute.streaming.tables import maintain_route_cache
+
+    root = new_work_dir(spark, "route_cache_stream")
+    return maintain_route_cache(stream_table(spark, base, "route_responses"), f"{root}/cache", f"{root}/checkpoint")
+
+
+def account_records_stream(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.session import new_work_dir
+    from careroute.sources import records as REC
+    from careroute.sources.tables import stream_table
+    from careroute.streaming.tables import validate_account_stream
+
+    root = new_work_dir(spark, "account_records_stream")
+    records = stream_table(spark, base, "account_records").where(F.col("collection") == "account")
+    valid, _ = validate_account_stream(records, f"{root}/tables", f"{root}/checkpoint")
+    return REC.flat_accounts(valid)

@@ -26,14 +26,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream.
+    """Read a table as a file stream.
 
-    The stream source is the folder that holds the table; a file-name filter picks the
-    table, so new files dropped next to it under the same name pattern are picked up.
+    A table stored as a folder of Parquet files is streamed file by file, so files added
+    later are picked up; a single-file table is streamed from its parent folder through a
+    file-name filter.
     """
+    path = table_path(base, name)
     schema = read_table(spark, base, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base.rstrip("/"))
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
