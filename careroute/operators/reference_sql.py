@@ -192,3 +192,26 @@ SELECT b.namespace, CAST(b.account_id AS VARCHAR) AS field,
                    'user_id', b.account_id, 'id', b.id)::VARCHAR AS value
 FROM best b JOIN pts USING (account_id)
 """
+
+# Brute force over all located pairs: only for checking small tables.
+LOCATED_POINTS_CTE = CURRENT_ACCOUNTS_CTE + """,
+lp AS (SELECT p.id, p.user_id, pts.lat, pts.lng FROM patients p JOIN pts ON p.user_id = pts.account_id WHERE pts.located),
+lc AS (SELECT c.id, c.user_id, pts.lat, pts.lng FROM councillors c JOIN pts ON c.user_id = pts.account_id WHERE pts.located),
+pairs AS (
+  SELECT lp.id AS patient_id, lp.user_id AS p_user, lc.id AS councillor_id, lc.user_id AS c_user,
+         2 * 6371008.8 * asin(sqrt(least(1, greatest(0,
+           pow(sin(radians(lc.lat - lp.lat) / 2), 2)
+           + cos(radians(lp.lat)) * cos(radians(lc.lat)) * pow(sin(radians(lc.lng - lp.lng) / 2), 2))))) AS distance_m
+  FROM lp CROSS JOIN lc)
+"""
+
+COUNCILLORS_WITHIN_RADIUS_SQL = "WITH " + LOCATED_POINTS_CTE + """
+SELECT patient_id, councillor_id, distance_m FROM pairs WHERE distance_m <= 300
+"""
+
+PATIENT_NEAREST_COUNCILLORS_SQL = "WITH " + LOCATED_POINTS_CTE + """
+SELECT patient_id, rank, councillor_id, distance_m FROM (
+  SELECT patient_id, councillor_id, distance_m,
+         CAST(row_number() OVER (PARTITION BY patient_id ORDER BY distance_m, councillor_id) AS INTEGER) AS rank
+  FROM pairs WHERE p_user IS DISTINCT FROM c_user) WHERE rank <= 3
+"""

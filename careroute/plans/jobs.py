@@ -441,3 +441,20 @@ def account_records_stream(spark: SparkSession, base: str) -> DataFrame:
     records = stream_table(spark, base, "account_records").where(F.col("collection") == "account")
     valid, _ = validate_account_stream(records, f"{root}/tables", f"{root}/checkpoint")
     return REC.flat_accounts(valid)
+
+
+# Proximity
+
+
+def patient_nearest_councillors(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.operators.proximity import located_points, nearest
+
+    accounts, patients, councillors = _t(spark, base, "accounts", "patients", "councillors")
+    return nearest(located_points(patients, accounts), located_points(councillors, accounts), k=3)
+
+
+def councillors_within_radius(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.operators.proximity import located_points, within_radius
+
+    accounts, patients, councillors = _t(spark, base, "accounts", "patients", "councillors")
+    return within_radius(located_points(patients, accounts), located_points(councillors, accounts), 300.0)

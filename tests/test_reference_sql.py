@@ -42,6 +42,8 @@ CASES = {
     "location_lookup_batch": S.LOCATION_LOOKUP_BATCH_SQL,
     "snapshot_councillor_locations": S.LOCATED_COUNCILLORS_SQL,
     "merge_account_snapshots": S.MERGED_ACCOUNTS_SQL,
+    "councillors_within_radius": S.COUNCILLORS_WITHIN_RADIUS_SQL,
+    "patient_nearest_councillors": S.PATIENT_NEAREST_COUNCILLORS_SQL,
     "kv_apply_deletes": KS.KV_APPLY_DELETES_SQL,
     "kv_latest": KS.KV_LATEST_SQL,
     "kv_get": KS.KV_GET_SQL,
@@ -62,7 +64,9 @@ def test_matches_sql(spark, name, folder):
     assert_same(df, duck(base), CASES[name], f"{name}@{folder}")
 
 
-@pytest.mark.parametrize("name", ["pair_routes", "kv_lists", "account_moves", "region_travel_stats"])
+@pytest.mark.parametrize(
+    "name", ["pair_routes", "kv_lists", "account_moves", "region_travel_stats", "patient_nearest_councillors"]
+)
 def test_matches_sql_sf001(spark, name):
     base = data_dir("sf0.01")
     assert_same(getattr(jobs, name)(spark, base), duck(base), CASES[name], f"{name}@sf0.01")
