@@ -458,3 +458,82 @@ def councillors_within_radius(spark: SparkSession, base: str) -> DataFrame:
 
     accounts, patients, councillors = _t(spark, base, "accounts", "patients", "councillors")
     return within_radius(located_points(patients, accounts), located_points(councillors, accounts), 300.0)
+
+
+# Learned travel time
+
+
+def travel_time_model(spark: SparkSession, base: str) -> DataFrame:
+    """Fit the travel-time model on legs labelled by even response ids, save it, and return
+    predictions for the held-out legs; the held-out median relative error is written next
+    to the model."""
+    from careroute.operators import travel_model as TM
+    from careroute.session import new_work_dir
+
+    rr, councillors, accounts = _t(spark, base, "route_responses", "councillors", "accounts")
+    root = new_work_dir(spark, "travel_time_model")
+    scored, metric = TM.train_and_hold_out(rr, councillors, accounts, f"{root}/model")
+    scored.select(*RT.LEG, "travel_time_s", "predicted_travel_time_s").write.parquet(f"{root}/held_out")
+    metric.write.parquet(f"{root}/metric")
+    return spark.read.parquet(f"{root}/held_out").select(*RT.LEG, "predicted_travel_time_s")
+
+
+def route_estimate_learned(spark: SparkSession, base: str) -> DataFrame:
+    """Travel time for every distinct request: the stored route's where one is usable,
+    otherwise the learned model's estimate (flagged), when both points are known."""
+    from careroute.operators import travel_model as TM
+
+    reqs, patients, councillors, accounts, rr = _routing_inputs(spark, base)
+    answered = RT.pair_routes(reqs, patients, councillors, accounts, rr)
+    featured = TM.leg_features(TM.labelled_legs(rr), TM.end_regions(councillors, accounts))
+    model = TM.fit(featured)
+    pairs = RT.resolve_pair_keys(
+        RT.distinct_requests(reqs).select("patient_id", "councillor_id").distinct(), patients, councillors, accounts
+    ).where(F.col("p_located") & F.col("c_located"))
+    legs = pairs.select(
+        "patient_id", "councillor_id",
+        F.col("patient_lat").alias("from_lat"), F.col("patient_lng").alias("from_lng"),
+        F.col("councillor_lat").alias("to_lat"), F.col("councillor_lng").alias("to_lng"),
+    )
+    est = TM.predict(model, TM.leg_features(legs, TM.end_regions(councillors, accounts))).select(
+        "patient_id", "councillor_id", "predicted_travel_time_s"
+    )
+    j = answered.join(est, ["patient_id", "councillor_id"], "left")
+    estimated = (F.col("status") == "no_route") & F.col("predicted_travel_time_s").isNotNull()
+    return j.select(
+        "request_id", "patient_id", "councillor_id", "status",
+        F.when(F.col("status") == "ok", F.col("travelTimeInSeconds").cast("double"))
+        .when(estimated, F.col("predicted_travel_time_s")).alias("travel_time_s"),
+        estimated.alias("estimated"),
+    )
+
+
+# Planning
+
+
+def balanced_councillor_assignment(spark: SparkSession, base: str) -> DataFrame:
+    """Assign every located patient to a nearby councillor within each councillor's weekly
+    session capacity (``max_weekly_sessions``)."""
+    from careroute.operators.assignment import assign
+    from careroute.operators.proximity import located_points
+
+    accounts, patients, councillors = _t(spark, base, "accounts", "patients", "councillors")
+    cap = councillors.select("id", F.col("max_weekly_sessions").alias("capacity"))
+    c = located_points(councillors, accounts).join(cap, "id")
+    return assign(located_points(patients, accounts), c)
+
+
+def service_area_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster located patients into service areas, one area per region the patients'
+    accounts name (after trimming, NFC and lower-casing)."""
+    from careroute.functions.text import with_region_key
+    from careroute.operators.clustering import cluster_points
+    from careroute.operators.proximity import located_points
+
+    accounts, patients = _t(spark, base, "accounts", "patients")
+    pts = located_points(patients, accounts).select("id", "lat", "lng").checkpoint()
+    regions = with_region_key(R.located_role_keys(patients, accounts).select("region"), "region")
+    k = max(1, regions.select("region_key").where(F.col("region_key").isNotNull()).distinct().count())
+    n = pts.count()
+    out = cluster_points(pts, min(k, max(1, n)))
+    return out.withColumnRenamed("id", "patient_id")

@@ -46,3 +46,32 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/careroute/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable in executor Python workers (once per context).
+
+    Code that runs Python inside tasks (pandas UDFs, ``mapInPandas``, Python data sources)
+    calls this; the package is zipped and sent with ``addPyFile``, as ``--py-files`` would.
+    """
+    import os
+    import zipfile
+
+    pkg = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (spark.sparkContext.applicationId, pkg)
+    if key in _SHIPPED:
+        return
+    parent, name = os.path.split(pkg)
+    fd, zpath = tempfile.mkstemp(prefix=f"{name}-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for d, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(d, f)
+                    z.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(zpath)
+    _SHIPPED.add(key)
