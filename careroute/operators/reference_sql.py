@@ -144,8 +144,8 @@ LOCATION_LOOKUP_BATCH_SQL = "WITH " + CURRENT_ACCOUNTS_CTE + """,
 q AS (
   SELECT lookup_id,
          CASE WHEN (patient_id IS NULL) = (councillor_id IS NULL) THEN 'invalid' WHEN patient_id IS NOT NULL THEN 'patient' ELSE 'councillor' END AS kind,
-         CASE WHEN regexp_full_match(regexp_replace(coalesce(patient_id, councillor_id), '^\s+|\s+$', '', 'g'), '[0-9]+')
-              THEN try_cast(regexp_replace(coalesce(patient_id, councillor_id), '^\s+|\s+$', '', 'g') AS BIGINT) END AS rid
+         CASE WHEN regexp_full_match(regexp_replace(coalesce(patient_id, councillor_id), '^\\s+|\\s+$', '', 'g'), '[0-9]+')
+              THEN try_cast(regexp_replace(coalesce(patient_id, councillor_id), '^\\s+|\\s+$', '', 'g') AS BIGINT) END AS rid
   FROM location_lookups),
 r AS (SELECT 'patient' AS kind, id, user_id FROM patients UNION ALL SELECT 'councillor', id, user_id FROM councillors),
 j AS (
