@@ -1,22 +1,22 @@
 """Capacity-bounded assignment of located patients to nearby councillors.
 
-Rounds of proposals: every unassigned patient proposes to its nearest councillor that
-still has capacity; each councillor accepts its closest proposers up to what it has left
-and turns the rest away.  A councillor that fills up closes, so a turned-away patient
-proposes to the next-nearest open councillor in the next round.  Every round assigns at
-least one patient or closes at least one councillor, so the rounds end; no councillor
-ever exceeds its capacity.
+Rounds of proposals: every unassigned patient proposes at once to each of its nearest
+councillors that still have capacity; each councillor accepts its closest proposers up to
+what it has left; each patient keeps the nearest councillor that accepted it, and the
+places it did not keep stay free for the next round.  Any councillor that receives a
+proposal accepts at least one, so every round assigns someone while capacity is left,
+and the rounds end; no councillor ever exceeds its capacity.
 
 The spatial search runs once: each patient keeps its ``candidates`` nearest councillors.
-Councillors only ever close, so while one of a patient's candidates is open, the best
-open candidate is exactly its nearest open councillor.  A patient whose candidates have
-all closed gets a fresh, exact search among the open councillors only.  Proposals are
-ranked per councillor with skew-safe positions, so a councillor in a crowded area does
-not pin one task.
+Councillors only ever fill up, so a patient's open candidates are always its nearest open
+councillors; a patient whose candidates have all filled gets a fresh, exact search among
+the open councillors only.  Proposals are ranked per councillor with skew-safe positions,
+so a councillor in a crowded area does not pin one task.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +24,21 @@ from careroute.functions.ordering import positions
 from careroute.operators.proximity import nearest
 
 
-def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 8) -> DataFrame:
+def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 12, checkpoint_every: int = 1) -> DataFrame:
     """``patients``: ``id, user_id, lat, lng``; ``councillors``: the same plus ``capacity``.
 
     Returns one row per patient: ``patient_id, councillor_id, distance_m, round, status``
     where status is ``assigned`` or ``no_capacity`` (every councillor is full)."""
+
+    def keep(name: str, df: DataFrame, rnd: int) -> DataFrame:
+        """Materialize the new round state; a reliable checkpoint every ``checkpoint_every``
+        rounds (by default every round) keeps the plans short."""
+        if rnd % checkpoint_every == 0:
+            return df.checkpoint()
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+        return out
+
     open_c = councillors.where(F.col("capacity") > 0).withColumnRenamed("capacity", "left").checkpoint()
     waiting = patients.select("id", "user_id", "lat", "lng").checkpoint()
     cands = nearest(waiting, open_c.select("id", "user_id", "lat", "lng"), k=candidates).checkpoint()
@@ -42,18 +52,17 @@ def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 8) ->
         if not stale.isEmpty():
             fresh = nearest(stale, open_c.select("id", "user_id", "lat", "lng"), k=candidates)
             cands = cands.join(stale.select(F.col("id").alias("patient_id")), "patient_id", "left_anti").unionByName(fresh)
-            cands = cands.checkpoint()
+            cands = keep("cands", cands, rnd)
             live = cands.join(open_ids, "councillor_id", "left_semi")
-        best = live.groupBy("patient_id").agg(F.min(F.struct("rank", "councillor_id", "distance_m")).alias("b"))
-        proposals = best.select("patient_id", "b.councillor_id", "b.distance_m")
+        proposals = live.select("patient_id", "councillor_id", "distance_m", "rank")
         ranked = positions(proposals, ["councillor_id"], [F.col("distance_m"), F.col("patient_id")], out="_pos")
         cap = open_c.select(F.col("id").alias("councillor_id"), "left")
-        accepted = (
-            ranked.join(cap, "councillor_id")
-            .where(F.col("_pos") < F.col("left"))
-            .select("patient_id", "councillor_id", "distance_m", F.lit(rnd).alias("round"))
-            .checkpoint()
+        taken = ranked.join(cap, "councillor_id").where(F.col("_pos") < F.col("left"))
+        kept = taken.groupBy("patient_id").agg(F.min(F.struct("rank", "councillor_id", "distance_m")).alias("b"))
+        accepted = kept.select(
+            "patient_id", "b.councillor_id", "b.distance_m", F.lit(rnd).alias("round")
         )
+        accepted = accepted.checkpoint()
         done.append(accepted)
         used = accepted.groupBy(F.col("councillor_id").alias("id")).agg(F.count(F.lit(1)).alias("_used"))
         open_c = (
@@ -61,9 +70,9 @@ def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 8) ->
             .withColumn("left", F.col("left") - F.coalesce(F.col("_used"), F.lit(0)))
             .drop("_used")
             .where(F.col("left") > 0)
-            .checkpoint()
         )
-        waiting = waiting.join(accepted.select(F.col("patient_id").alias("id")), "id", "left_anti").checkpoint()
+        open_c = keep("open", open_c, rnd)
+        waiting = keep("waiting", waiting.join(accepted.select(F.col("patient_id").alias("id")), "id", "left_anti"), rnd)
         cands = cands.join(accepted.select("patient_id"), "patient_id", "left_anti")
     out = waiting.select(
         F.col("id").alias("patient_id"),

@@ -307,27 +307,26 @@ def merge_account_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_account_records(spark: SparkSession, base: str) -> DataFrame:
-    """Validate landed account records; write typed accounts and a quarantine as tables;
-    return the typed rows, flattened, as read back."""
+    """Validate landed account records in one pass into a table partitioned by outcome:
+    the typed accounts (declared nested shape) and the quarantine (landing_id, reason).
+    Returns the typed rows, flattened, as read back."""
     from careroute.session import new_work_dir
     from careroute.sources import records as REC
 
     root = new_work_dir(spark, "account_ingest")
-    validated = REC.validate_accounts(read_table(spark, base, "account_records"))
-    REC.typed_accounts(validated).write.parquet(f"{root}/accounts")
-    REC.quarantine(validated).write.parquet(f"{root}/quarantine")
-    return REC.flat_accounts(spark.read.parquet(f"{root}/accounts"))
+    REC.land_accounts(read_table(spark, base, "account_records")).write.partitionBy("outcome").parquet(root)
+    return REC.flat_accounts(spark.read.parquet(f"{root}/outcome=valid"))
 
 
 def parse_accounts_strict(spark: SparkSession, base: str) -> DataFrame:
+    """Type landed account records under the strict variant; passing rows and the
+    quarantine are written in one pass, partitioned by outcome."""
     from careroute.session import new_work_dir
     from careroute.sources import records as REC
 
     root = new_work_dir(spark, "strict_accounts")
-    ok, bad = REC.strict_accounts(read_table(spark, base, "account_records"))
-    ok.write.parquet(f"{root}/accounts")
-    bad.write.parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/accounts")
+    REC.land_strict_accounts(read_table(spark, base, "account_records")).write.partitionBy("outcome").parquet(root)
+    return spark.read.parquet(f"{root}/outcome=valid").select(*REC.STRICT_COLUMNS)
 
 
 def infer_role_schema(spark: SparkSession, base: str) -> DataFrame:

@@ -8,11 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "careroute") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app_name: str = "careroute", driver_memory: str = "8g"
+) -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -87,8 +87,7 @@ def validate_accounts(records: DataFrame, strict: bool = False) -> DataFrame:
     return parsed.withColumn("reason", _first_failure(account_checks(strict)))
 
 
-def typed_accounts(validated: DataFrame) -> DataFrame:
-    """Valid rows in the declared nested account shape, keyed by ``landing_id``."""
+def _typed_account_columns() -> list[Column]:
     def s(path):
         return J.get(_V(), path, "string")
 
@@ -107,17 +106,49 @@ def typed_accounts(validated: DataFrame) -> DataFrame:
             s("$.address.region").alias("region"),
         ),
     )
-    return validated.where(F.col("reason").isNull()).select(
-        "landing_id",
+    return [
         _typed_id().alias("id"),
         *[s(f"$.{f}").alias(f) for f in ("created", "updated", "email", "password", "first_name", "last_name", "gender", "phone_number")],
         address.alias("address"),
         s("$.national_identity").alias("national_identity"),
         s("$.role").alias("role"),
         _typed_active().alias("is_active"),
+    ]
+
+
+ACCOUNT_FIELDS = (
+    "id", "created", "updated", "email", "password", "first_name", "last_name", "gender", "phone_number",
+    "address", "national_identity", "role", "is_active",
+)
+
+
+def land_accounts(records: DataFrame) -> DataFrame:
+    """Every landed account row once: ``landing_id, collection, outcome, reason`` and the
+    typed account fields (null unless valid).
+
+    Nothing here filters, so each record is parsed exactly once; write it partitioned by
+    ``outcome`` ('valid' or 'quarantine') to get the typed table and the quarantine in one
+    pass, with valid plus quarantined equal to landed by construction."""
+    checked = validate_accounts(records)
+    typed = checked.select("landing_id", "collection", "reason", *_typed_account_columns())
+    ok = F.col("reason").isNull()
+    return typed.select(
+        "landing_id",
+        "collection",
+        F.when(ok, "valid").otherwise("quarantine").alias("outcome"),
+        "reason",
+        *[F.when(ok, F.col(f)).alias(f) for f in ACCOUNT_FIELDS],
     )
 
 
+def typed_accounts(validated: DataFrame) -> DataFrame:
+    """Valid rows in the declared nested account shape, keyed by ``landing_id``.
+
+    ``validated`` is the output of ``validate_accounts`` (parsed ``_v`` and ``reason``);
+    materialize it first when it is used more than once."""
+    return validated.where(F.col("reason").isNull()).select("landing_id", *_typed_account_columns())
+
+
 def flat_accounts(typed: DataFrame) -> DataFrame:
     """The typed accounts flattened to the report columns (no sensitive fields)."""
     return typed.select(
@@ -138,20 +169,42 @@ def quarantine(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select("landing_id", "collection", "reason")
 
 
-def strict_accounts(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passing rows, quarantine) under the strict variant: text id, JSON-boolean is_active,
-    required address and location."""
-    v = validate_accounts(records, strict=True)
-    id_text = F.when(J.is_integer(_V(), "$.id"), J.get(_V(), "$.id", "bigint").cast("string")).otherwise(J.get(_V(), "$.id", "string"))
-    ok = v.where(F.col("reason").isNull()).select(
-        "landing_id",
+STRICT_COLUMNS = ("landing_id", "id", "region", "latitude", "longitude", "is_active")
+
+
+def _strict_columns() -> list[Column]:
+    id_text = F.when(J.is_integer(_V(), "$.id"), J.get(_V(), "$.id", "bigint").cast("string")).otherwise(
+        J.get(_V(), "$.id", "string")
+    )
+    return [
         id_text.alias("id"),
         J.get(_V(), "$.address.region", "string").alias("region"),
         J.get(_V(), "$.address.location.lat", "double").alias("latitude"),
         J.get(_V(), "$.address.location.lng", "double").alias("longitude"),
         J.get(_V(), "$.is_active", "boolean").alias("is_active"),
+    ]
+
+
+def land_strict_accounts(records: DataFrame) -> DataFrame:
+    """Every landed account row once under the strict variant, with ``outcome`` and
+    ``reason``; typed fields are null unless the row passes.  No filter, one parse."""
+    checked = validate_accounts(records, strict=True)
+    typed = checked.select("landing_id", "collection", "reason", *_strict_columns())
+    ok = F.col("reason").isNull()
+    return typed.select(
+        "landing_id", "collection",
+        F.when(ok, "valid").otherwise("quarantine").alias("outcome"),
+        "reason",
+        *[F.when(ok, F.col(c)).alias(c) for c in STRICT_COLUMNS if c != "landing_id"],
     )
-    return ok, quarantine(v)
+
+
+def strict_accounts(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(passing rows, quarantine) under the strict variant: text id, JSON-boolean is_active,
+    required address and location."""
+    landed = land_strict_accounts(records)
+    ok = landed.where(F.col("outcome") == "valid").select(*STRICT_COLUMNS)
+    return ok, landed.where(F.col("outcome") == "quarantine").select("landing_id", "collection", "reason")
 
 
 # Role records (patients, councillors): open schemas.
