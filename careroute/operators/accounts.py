@@ -34,9 +34,20 @@ def instant(c: Column | str) -> Column:
     return F.try_to_timestamp(F.col(c) if isinstance(c, str) else c)
 
 
-# After (updated, email), exact ties are broken by these fields, a present value beating
-# null, so every report picks the same current row.
-TIE_BREAK = ("address", "is_active", "role")
+# After (updated, email), exact ties are broken by the point, the region, activity and
+# role, a present value beating null, so every report picks the same current row.  Only
+# those leaves of the address are read, so long street texts are never scanned for it.
+def _tie_break() -> list[Column]:
+    return [
+        F.col("address.location.lat").alias("lat"),
+        F.col("address.location.lng").alias("lng"),
+        F.col("address.region").alias("region"),
+        F.col("is_active"),
+        F.col("role"),
+    ]
+
+
+TIE_BREAK = ("lat", "lng", "region", "is_active", "role")
 
 
 def current_row_order(accounts: DataFrame, fields: Sequence[str] = ()) -> Column:
@@ -45,32 +56,31 @@ def current_row_order(accounts: DataFrame, fields: Sequence[str] = ()) -> Column
     return F.struct(
         instant("updated").alias("updated_ts"),
         F.col("email"),
-        *[F.col(f) for f in TIE_BREAK],
+        *_tie_break(),
         *[F.col(f) for f in rest],
     )
 
 
 def current_accounts(accounts: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """One row per id: ``id, updated_ts, email``, the tie-break fields and ``fields`` of its
-    current row (``updated`` keeps the stored text when asked for)."""
+    """One row per id: ``id, updated_ts, email``, the current point (``lat, lng``),
+    ``region``, ``is_active``, ``role`` and any other ``fields`` of its current row."""
     latest = F.max(current_row_order(accounts, fields))
     return accounts.groupBy("id").agg(latest.alias("_cur")).select("id", "_cur.*")
 
 
 def account_points(current: DataFrame) -> DataFrame:
-    """``account_id, region, lat, lng, located`` from a current-accounts frame with ``address``."""
-    lat, lng = F.col("address.location.lat"), F.col("address.location.lng")
+    """``account_id, region, lat, lng, located`` from a current-accounts frame."""
     return current.select(
         F.col("id").alias("account_id"),
-        F.col("address.region").alias("region"),
-        lat.alias("lat"),
-        lng.alias("lng"),
-        has_point(lat, lng).alias("located"),
+        "region",
+        "lat",
+        "lng",
+        has_point(F.col("lat"), F.col("lng")).alias("located"),
     )
 
 
 def current_points(accounts: DataFrame) -> DataFrame:
-    """Current point and region per account id (only the address is read)."""
+    """Current point and region per account id (only those address leaves are read)."""
     return account_points(current_accounts(accounts))
 
 
@@ -87,9 +97,9 @@ def latest_accounts(accounts: DataFrame) -> DataFrame:
         "id",
         F.col("c.updated_ts").alias("updated"),
         F.col("c.email").alias("email"),
-        F.col("c.address.region").alias("region"),
-        F.col("c.address.location.lat").alias("lat"),
-        F.col("c.address.location.lng").alias("lng"),
+        F.col("c.region").alias("region"),
+        F.col("c.lat").alias("lat"),
+        F.col("c.lng").alias("lng"),
         F.col("c.role").alias("role"),
         F.col("c.is_active").alias("is_active"),
         "versions",
@@ -140,8 +150,8 @@ def accounts_per_region(accounts: DataFrame) -> DataFrame:
     and stated-patient counts.  Counts are first taken per stored spelling, so the
     normalization touches one row per spelling, then summed per key."""
     cur = current_accounts(accounts)
-    lat, lng = F.col("address.location.lat"), F.col("address.location.lng")
-    per_spelling = cur.groupBy(F.col("address.region").alias("region")).agg(
+    lat, lng = F.col("lat"), F.col("lng")
+    per_spelling = cur.groupBy("region").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.count(F.when(has_point(lat, lng), 1)).alias("located"),
         F.count(F.when(F.col("is_active"), 1)).alias("active"),
@@ -166,7 +176,7 @@ def account_field_completeness(accounts: DataFrame) -> DataFrame:
 
     One aggregation computes every count; the result is unpivoted to one row per path.
     """
-    cur = current_accounts(accounts, [c for c in accounts.columns if c != "id"])
+    cur = current_accounts(accounts, [c for c in accounts.columns if c not in ("id", "is_active", "role")])
     sums = [F.count(F.when(_path_missing(p), 1)).alias(p.replace(".", "__")) for p in ACCOUNT_FIELD_PATHS]
     agg = cur.agg(F.count(F.lit(1)).alias("_total"), *sums)
     stack = ", ".join(f"'{p}', `{p.replace('.', '__')}`" for p in ACCOUNT_FIELD_PATHS)

@@ -10,7 +10,8 @@ cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, try_cast(updated AS TIMESTAMPTZ) AS updated_ts,
            row_number() OVER (PARTITION BY id ORDER BY try_cast(updated AS TIMESTAMPTZ) DESC NULLS LAST,
-                                                   email DESC NULLS LAST, address DESC NULLS LAST,
+                                                   email DESC NULLS LAST, address.location.lat DESC NULLS LAST,
+                                                   address.location.lng DESC NULLS LAST, address.region DESC NULLS LAST,
                                                    is_active DESC NULLS LAST, role DESC NULLS LAST) AS rn
     FROM accounts) WHERE rn = 1),
 pts AS (

@@ -1,7 +1,8 @@
 """REST endpoints as Spark sources.
 
-* ``RestCollectionSource`` (format ``careroute_rest``): GETs whole collections, one input
-  partition per URL, one row per element of the returned JSON array.  A failed or
+* ``RestCollectionSource`` (format ``careroute_rest``): GETs whole collections, one row per
+  element of the returned JSON array.  URLs are spread over input partitions (option
+  ``partitions``, by default one per URL) and fetched by a small thread pool in each.  A failed or
   malformed response fails the scan, as a source must not silently drop data.
 * ``keyed_fetch``: GETs one record per distinct key from an entity endpoint, inside tasks
   (a bounded thread pool per task), and joins body or error back to the keys.  One bad
@@ -62,32 +63,39 @@ def http_get(url: str, timeout: float = 30.0, header_name: str | None = None, he
 
 
 class _UrlPartition(InputPartition):
-    def __init__(self, url: str):
-        self.url = url
+    def __init__(self, urls: list[str]):
+        self.urls = urls
 
 
 class _CollectionReader(DataSourceReader):
     def __init__(self, options: dict):
         self.urls = json.loads(options["urls"])
+        self.parts = max(1, min(len(self.urls), int(options.get("partitions", len(self.urls) or 1))))
+        self.workers = int(options.get("fetch_threads", "4"))
         self.timeout = float(options.get("timeout", "30"))
         self.header_name = options.get("header_name")
         self.header_env = options.get("header_env")
 
     def partitions(self):
-        return [_UrlPartition(u) for u in self.urls]
+        return [_UrlPartition(self.urls[i :: self.parts]) for i in range(self.parts)]
 
-    def read(self, partition):
-        status, body = http_get(partition.url, self.timeout, self.header_name, self.header_env)
+    def _fetch(self, url: str) -> list:
+        status, body = http_get(url, self.timeout, self.header_name, self.header_env)
         if status != 200:
-            raise RuntimeError(f"GET {partition.url} returned status {status}")
+            raise RuntimeError(f"GET {url} returned status {status}")
         try:
             items = json.loads(body)
         except ValueError as e:
-            raise RuntimeError(f"GET {partition.url} did not return JSON") from e
+            raise RuntimeError(f"GET {url} did not return JSON") from e
         if not isinstance(items, list):
-            raise RuntimeError(f"GET {partition.url} did not return a JSON array")
-        for pos, item in enumerate(items):
-            yield (partition.url, pos, json.dumps(item, separators=(",", ":"), ensure_ascii=False))
+            raise RuntimeError(f"GET {url} did not return a JSON array")
+        return items
+
+    def read(self, partition):
+        with ThreadPoolExecutor(max_workers=self.workers) as pool:
+            for url, items in zip(partition.urls, pool.map(self._fetch, partition.urls)):
+                for pos, item in enumerate(items):
+                    yield (url, pos, json.dumps(item, separators=(",", ":"), ensure_ascii=False))
 
 
 class RestCollectionSource(DataSource):
@@ -105,13 +113,16 @@ class RestCollectionSource(DataSource):
         return _CollectionReader(self.options)
 
 
-def collection_scan(spark: SparkSession, urls: list[str], **options: str) -> DataFrame:
-    """Read whole collections from ``urls`` in parallel, one row per element."""
+def collection_scan(spark: SparkSession, urls: list[str], partitions: int | None = None, **options: str) -> DataFrame:
+    """Read whole collections from ``urls`` in parallel, one row per element.
+
+    ``partitions`` defaults to twice the default parallelism (at most one per URL)."""
     from careroute.session import ship_package
 
     ship_package(spark)
     spark.dataSource.register(RestCollectionSource)
-    reader = spark.read.format("careroute_rest").option("urls", json.dumps(list(urls)))
+    n = partitions or max(1, min(len(urls), 2 * spark.sparkContext.defaultParallelism))
+    reader = spark.read.format("careroute_rest").option("urls", json.dumps(list(urls))).option("partitions", str(n))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load()
