@@ -29,8 +29,12 @@ def positions(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols).withColumn(
-        "_slice", F.spark_partition_id()
+    # Materialized once, so the slice numbering read by both branches below is the same
+    # even if a branch is recomputed after a lost executor.
+    ranged = (
+        df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint()
     )
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order_cols)
     local = ranged.withColumn("_local", F.row_number().over(in_slice) - 1)

@@ -87,12 +87,15 @@ def current_points(accounts: DataFrame) -> DataFrame:
 def latest_accounts(accounts: DataFrame) -> DataFrame:
     """One current row per account with its version count, without sensitive fields.
 
-    ``versions`` counts distinct rows, so exact repeats are removed first; that distinct
-    is combined map-side, as is the grouped max that follows.
+    ``versions`` counts distinct rows.  Rows are told apart by a 96-bit hash of all their
+    columns (xxhash64 and murmur3), so only (id, hash) pairs are shuffled for the count,
+    never the full rows; two different versions of one id colliding in all 96 bits is not
+    a practical concern.
     """
-    distinct_rows = accounts.dropDuplicates()
+    cols = [F.col(c) for c in accounts.columns]
+    row_hash = F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
     latest = F.max(current_row_order(accounts))
-    g = distinct_rows.groupBy("id").agg(latest.alias("c"), F.count(F.lit(1)).alias("versions"))
+    g = accounts.groupBy("id").agg(latest.alias("c"), F.countDistinct(row_hash).alias("versions"))
     return g.select(
         "id",
         F.col("c.updated_ts").alias("updated"),

@@ -157,9 +157,18 @@ ANSWER_COLUMNS = (
 )
 
 
-def answer_requests_with(reqs: DataFrame, p: DataFrame, c: DataFrame, best_routes: DataFrame) -> DataFrame:
+def distinct_pairs(pair_requests: DataFrame) -> DataFrame:
+    """Distinct (patient_id, councillor_id) pairs.  Copies of a request are identical, so
+    this reads the raw requests (combined map-side) without waiting for de-duplication."""
+    return pair_requests.select("patient_id", "councillor_id").distinct()
+
+
+def answer_requests_with(
+    reqs: DataFrame, p: DataFrame, c: DataFrame, best_routes: DataFrame, pairs: DataFrame | None = None
+) -> DataFrame:
     """Answers for distinct requests: resolved once per distinct pair, joined back."""
-    pairs = reqs.select("patient_id", "councillor_id").distinct()
+    if pairs is None:
+        pairs = reqs.select("patient_id", "councillor_id").distinct()
     answered = answer_with(pairs, p, c, best_routes).select(
         "patient_id", "councillor_id", "distance", "travelTimeInSeconds", "councillor_region", "status"
     )
@@ -170,9 +179,10 @@ def pair_routes(pair_requests, patients, councillors, accounts, route_responses)
     """Distance, travel time and councillor region for every distinct request, with a
     status naming the first missing piece: unknown_patient, unknown_councillor,
     unknown_account, no_location, no_route, or ok."""
-    reqs = distinct_requests(pair_requests).select("request_id", "patient_id", "councillor_id")
+    reqs = distinct_requests(pair_requests.select("request_id", "patient_id", "councillor_id"))
     p, c = located_role_frames(patients, councillors, accounts)
-    return answer_requests_with(reqs, p, c, latest_usable_per_leg(route_responses))
+    pairs = distinct_pairs(pair_requests)
+    return answer_requests_with(reqs, p, c, latest_usable_per_leg(route_responses), pairs)
 
 
 def pair_route_responses(routes: DataFrame) -> DataFrame:
@@ -189,8 +199,8 @@ def pair_route_responses(routes: DataFrame) -> DataFrame:
 
 def resolve_pairs(pair_requests, patients, councillors, accounts) -> DataFrame:
     """Both people's points and regions for every distinct request, without routing."""
-    reqs = distinct_requests(pair_requests).select("request_id", "patient_id", "councillor_id")
-    pairs = reqs.select("patient_id", "councillor_id").distinct()
+    reqs = distinct_requests(pair_requests.select("request_id", "patient_id", "councillor_id"))
+    pairs = distinct_pairs(pair_requests)
     resolved = resolve_pair_keys(pairs, patients, councillors, accounts).select(
         "patient_id", "councillor_id", "patient_lat", "patient_lng", "patient_region",
         "councillor_lat", "councillor_lng", "councillor_region",
@@ -228,9 +238,8 @@ def route_estimate(pair_requests, patients, councillors, accounts, speed_mps: fl
 
     This is a straight-line figure, never a road distance; the columns say ``est_``.
     """
-    reqs = distinct_requests(pair_requests).select("request_id", "patient_id", "councillor_id")
-    pairs = reqs.select("patient_id", "councillor_id").distinct()
-    r = resolve_pair_keys(pairs, patients, councillors, accounts)
+    reqs = distinct_requests(pair_requests.select("request_id", "patient_id", "councillor_id"))
+    r = resolve_pair_keys(distinct_pairs(pair_requests), patients, councillors, accounts)
     both = F.col("p_located") & F.col("c_located")
     d = F.when(both, haversine_m(F.col("patient_lat"), F.col("patient_lng"), F.col("councillor_lat"), F.col("councillor_lng")))
     est = r.select("patient_id", "councillor_id", d.alias("est_distance_m")).withColumn(
