@@ -1,4 +1,4 @@
-"""Plain SQL statements of what the account and role reports return.
+"""Plain SQL statements of what the account, role, lookup and proximity reports return.
 
 They run on DuckDB over views named after the tables and serve as independent checks of
 the Spark operators (the operators never use them).

@@ -1,6 +1,6 @@
 """Plain SQL statements of what the routing reports return, for DuckDB checks."""
 
-from careroute.operators.reference_sql import CURRENT_ACCOUNTS_CTE
+from careroute.operators.accounts_sql import CURRENT_ACCOUNTS_CTE
 
 # Usable responses (status 200, integer first-route numbers) and the latest one per leg.
 USABLE_ROUTES_CTE = """

@@ -3,7 +3,7 @@
 import pytest
 
 from careroute.operators import changelog_sql as KS
-from careroute.operators import reference_sql as S
+from careroute.operators import accounts_sql as S
 from careroute.operators import routing_sql as RS
 from careroute.plans import jobs
 from tests.compare import assert_same, duck

@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from careroute.operators.documents import PATIENT_HASH, change_set, location_documents
-from careroute.operators.reference_sql import LOCATION_DOCUMENTS_SQL
+from careroute.operators.accounts_sql import LOCATION_DOCUMENTS_SQL
 from careroute.plans import jobs
 from careroute.sinks import hash_store
 from careroute.sinks.snapshot import read_snapshot, write_snapshot
