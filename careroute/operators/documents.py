@@ -33,6 +33,16 @@ def location_documents(roles: DataFrame, accounts: DataFrame) -> DataFrame:
     return doc.select(F.col("account_id").cast("string").alias("field"), F.to_json(F.struct(*DOC_FIELDS)).alias("value"))
 
 
+def rows_to_json(df: DataFrame) -> DataFrame:
+    """One compact JSON object per row (``value``), columns in order, null columns omitted."""
+    return df.select(F.to_json(F.struct(*df.columns)).alias("value"))
+
+
+def key_json_documents(docs: DataFrame, key: str = "account_id") -> DataFrame:
+    """Pair each JSON document (``value``) with its ``key`` member as text (``field``)."""
+    return docs.select(F.get_json_object(F.col("value"), f"$.{key}").alias("field"), "value")
+
+
 def decode_documents(hash_state: DataFrame) -> DataFrame:
     """Members of each stored document as columns (null when absent, null or of the wrong
     kind), and ``key_mismatch`` when the field is not the document's account id."""
