@@ -10,20 +10,36 @@ and the rounds end; no councillor ever exceeds its capacity.
 The spatial search runs once: each patient keeps its ``candidates`` nearest councillors.
 Councillors only ever fill up, so a patient's open candidates are always its nearest open
 councillors; a patient whose candidates have all filled gets a fresh, exact search among
-the open councillors only.  Proposals are ranked per councillor with skew-safe positions,
-so a councillor in a crowded area does not pin one task.
+the open councillors only.  Each councillor's closest proposals are found with a salted
+two-stage top-n, so a councillor in a crowded area does not pin one task.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careroute.functions.ordering import positions
 from careroute.operators.proximity import nearest
 
 
+def closest_within_capacity(proposals: DataFrame, capacity: DataFrame, salts: int) -> DataFrame:
+    """Each councillor's ``left`` closest proposals (ties by patient id), exactly.
+
+    A two-stage top-n: first within (councillor, salt) slices, so a councillor with a huge
+    share of the proposals is split over ``salts`` tasks; then per councillor over at most
+    ``salts * left`` survivors, which the capacity bounds."""
+    order = [F.col("distance_m"), F.col("patient_id")]
+    salted = proposals.join(capacity, "councillor_id").withColumn(
+        "_salt", F.pmod(F.xxhash64("patient_id"), F.lit(salts)).cast("int")
+    )
+    first = salted.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("councillor_id", "_salt").orderBy(*order))
+    ).where(F.col("_r") <= F.col("left"))
+    final = first.withColumn("_r", F.row_number().over(Window.partitionBy("councillor_id").orderBy(*order)))
+    return final.where(F.col("_r") <= F.col("left")).drop("_r", "_salt", "left")
+
+
 def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 12, checkpoint_every: int = 1) -> DataFrame:
     """``patients``: ``id, user_id, lat, lng``; ``councillors``: the same plus ``capacity``.
 
@@ -39,6 +55,7 @@ def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 12, ch
         out.count()
         return out
 
+    salts = int(patients.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     open_c = councillors.where(F.col("capacity") > 0).withColumnRenamed("capacity", "left").checkpoint()
     waiting = patients.select("id", "user_id", "lat", "lng").checkpoint()
     cands = nearest(waiting, open_c.select("id", "user_id", "lat", "lng"), k=candidates).checkpoint()
@@ -55,9 +72,8 @@ def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 12, ch
             cands = keep("cands", cands, rnd)
             live = cands.join(open_ids, "councillor_id", "left_semi")
         proposals = live.select("patient_id", "councillor_id", "distance_m", "rank")
-        ranked = positions(proposals, ["councillor_id"], [F.col("distance_m"), F.col("patient_id")], out="_pos")
         cap = open_c.select(F.col("id").alias("councillor_id"), "left")
-        taken = ranked.join(cap, "councillor_id").where(F.col("_pos") < F.col("left"))
+        taken = closest_within_capacity(proposals, cap, salts)
         kept = taken.groupBy("patient_id").agg(F.min(F.struct("rank", "councillor_id", "distance_m")).alias("b"))
         accepted = kept.select(
             "patient_id", "b.councillor_id", "b.distance_m", F.lit(rnd).alias("round")
