@@ -16,7 +16,6 @@ two-stage top-n, so a councillor in a crowded area does not pin one task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,20 +39,13 @@ def closest_within_capacity(proposals: DataFrame, capacity: DataFrame, salts: in
     return final.where(F.col("_r") <= F.col("left")).drop("_r", "_salt", "left")
 
 
-def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 12, checkpoint_every: int = 1) -> DataFrame:
+def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 12) -> DataFrame:
     """``patients``: ``id, user_id, lat, lng``; ``councillors``: the same plus ``capacity``.
 
     Returns one row per patient: ``patient_id, councillor_id, distance_m, round, status``
-    where status is ``assigned`` or ``no_capacity`` (every councillor is full)."""
-
-    def keep(name: str, df: DataFrame, rnd: int) -> DataFrame:
-        """Materialize the new round state; a reliable checkpoint every ``checkpoint_every``
-        rounds (by default every round) keeps the plans short."""
-        if rnd % checkpoint_every == 0:
-            return df.checkpoint()
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out.count()
-        return out
+    where status is ``assigned`` or ``no_capacity`` (every councillor is full).  Round
+    state is checkpointed, which keeps later rounds' plans short and survives lost
+    executors."""
 
     salts = int(patients.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     open_c = councillors.where(F.col("capacity") > 0).withColumnRenamed("capacity", "left").checkpoint()
@@ -69,7 +61,7 @@ def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 12, ch
         if not stale.isEmpty():
             fresh = nearest(stale, open_c.select("id", "user_id", "lat", "lng"), k=candidates)
             cands = cands.join(stale.select(F.col("id").alias("patient_id")), "patient_id", "left_anti").unionByName(fresh)
-            cands = keep("cands", cands, rnd)
+            cands = cands.checkpoint()
             live = cands.join(open_ids, "councillor_id", "left_semi")
         proposals = live.select("patient_id", "councillor_id", "distance_m", "rank")
         cap = open_c.select(F.col("id").alias("councillor_id"), "left")
@@ -87,8 +79,8 @@ def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 12, ch
             .drop("_used")
             .where(F.col("left") > 0)
         )
-        open_c = keep("open", open_c, rnd)
-        waiting = keep("waiting", waiting.join(accepted.select(F.col("patient_id").alias("id")), "id", "left_anti"), rnd)
+        open_c = open_c.checkpoint()
+        waiting = waiting.join(accepted.select(F.col("patient_id").alias("id")), "id", "left_anti").checkpoint()
         cands = cands.join(accepted.select("patient_id"), "patient_id", "left_anti")
     out = waiting.select(
         F.col("id").alias("patient_id"),
