@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; null for text that is not JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; null for text that is not one JSON value.
+
+    The parser stops after the first value, so the text is read as the only member of an
+    array: anything that follows the value makes the array invalid or longer."""
+    members = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(members, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(members, "$[0]", "variant"))
 
 
 def kind(v: Column, path: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 
 def folded(c: Column) -> Column:
     """Trim white space and lower-case (for role words and e-mail addresses)."""
-    return F.lower(F.trim(c))
+    return F.lower(F.btrim(c, F.lit(" \t\n\r\x0b\x0c")))
 
 
 @F.pandas_udf(StringType())

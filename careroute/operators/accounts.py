@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from careroute.functions.geo import has_point
 from careroute.functions.ordering import positions
 from careroute.functions.text import folded, with_region_key
+from careroute.session import materialized
 
 SENSITIVE = ("password", "national_identity")
 
@@ -93,6 +94,7 @@ def latest_accounts(accounts: DataFrame) -> DataFrame:
     a practical concern.
     """
     cols = [F.col(c) for c in accounts.columns]
+    cols += [c.isNull() for c in cols]  # hashes skip nulls, so their places count as well
     row_hash = F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
     latest = F.max(current_row_order(accounts))
     g = accounts.groupBy("id").agg(latest.alias("c"), F.countDistinct(row_hash).alias("versions"))
@@ -188,13 +190,14 @@ def account_field_completeness(accounts: DataFrame) -> DataFrame:
     ).select("field", F.col("missing").cast("bigint"), F.col("total").cast("bigint"))
 
 
-def account_identity_groups(accounts: DataFrame, max_iterations: int = 100) -> DataFrame:
+def account_identity_groups(accounts: DataFrame) -> DataFrame:
     """Connected components of account ids linked by a shared e-mail (trimmed, lower-cased)
     or an identical national identity.
 
-    The graph is bipartite (id -- identity token), so no pairs of ids are ever built.
-    Labels (smallest id reachable) are propagated id -> token -> id by grouped ``min``
-    until nothing changes; each round is checkpointed to keep the plan short.
+    The graph is bipartite (id -- identity token), so no pairs of ids are ever built.  Every
+    id holds a label, the smallest id it knows of.  In each round all ids of one label take
+    the smallest label that any of them meets through a token, and then their label's own
+    label.  The reach doubles from round to round, so long chains need few rounds.
     """
     tokens = (
         accounts.select("id", F.concat(F.lit("e:"), folded(F.col("email"))).alias("token"))
@@ -204,15 +207,18 @@ def account_identity_groups(accounts: DataFrame, max_iterations: int = 100) -> D
     )
     # Only tokens shared by two or more ids can link anything.
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("token")
-    edges = tokens.join(shared, "token").checkpoint()
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_iterations):
-        token_label = edges.join(labels, "id").groupBy("token").agg(F.min("label").alias("label"))
-        new = edges.join(token_label, "token").groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where("label < old").limit(1).count()
-        labels = new
-        if changed == 0:
+    edges = materialized(tokens.join(shared, "token"), "identity_edges")
+    labels = materialized(edges.select("id", F.col("id").alias("label")).distinct(), "identity_labels")
+    while True:
+        met = edges.join(labels, "id").groupBy("token").agg(F.min("label").alias("label"))
+        seen = edges.join(met, "token").groupBy("id").agg(F.min("label").alias("seen"))
+        step = labels.join(seen, "id")
+        if step.where("seen < label").isEmpty():
             break
+        least = step.groupBy("label").agg(F.min("seen").alias("least"))
+        moved = materialized(step.join(least, "label").select("id", F.col("least").alias("label")), "identity_moved")
+        onward = moved.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        labels = materialized(moved.join(onward, "label").select("id", F.col("next").alias("label")), "identity_labels")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         labels.join(sizes, "label")

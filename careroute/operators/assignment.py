@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careroute.operators.proximity import nearest
+from careroute.session import materialized
 
 
 def closest_within_capacity(proposals: DataFrame, capacity: DataFrame, salts: int) -> DataFrame:
@@ -44,13 +45,13 @@ def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 12) ->
 
     Returns one row per patient: ``patient_id, councillor_id, distance_m, round, status``
     where status is ``assigned`` or ``no_capacity`` (every councillor is full).  Round
-    state is checkpointed, which keeps later rounds' plans short and survives lost
-    executors."""
-
+    state is written and read back, which keeps later rounds' plans short, gives them true
+    sizes and survives lost executors."""
+    keep = lambda df: materialized(df, "assignment")
     salts = int(patients.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    open_c = councillors.where(F.col("capacity") > 0).withColumnRenamed("capacity", "left").checkpoint()
-    waiting = patients.select("id", "user_id", "lat", "lng").checkpoint()
-    cands = nearest(waiting, open_c.select("id", "user_id", "lat", "lng"), k=candidates).checkpoint()
+    open_c = keep(councillors.where(F.col("capacity") > 0).withColumnRenamed("capacity", "left"))
+    waiting = keep(patients.select("id", "user_id", "lat", "lng"))
+    cands = keep(nearest(waiting, open_c.select("id", "user_id", "lat", "lng"), k=candidates))
     done: list[DataFrame] = []
     rnd = 0
     while not waiting.isEmpty() and not open_c.isEmpty():
@@ -61,7 +62,7 @@ def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 12) ->
         if not stale.isEmpty():
             fresh = nearest(stale, open_c.select("id", "user_id", "lat", "lng"), k=candidates)
             cands = cands.join(stale.select(F.col("id").alias("patient_id")), "patient_id", "left_anti").unionByName(fresh)
-            cands = cands.checkpoint()
+            cands = keep(cands)
             live = cands.join(open_ids, "councillor_id", "left_semi")
         proposals = live.select("patient_id", "councillor_id", "distance_m", "rank")
         cap = open_c.select(F.col("id").alias("councillor_id"), "left")
@@ -70,7 +71,7 @@ def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 12) ->
         accepted = kept.select(
             "patient_id", "b.councillor_id", "b.distance_m", F.lit(rnd).alias("round")
         )
-        accepted = accepted.checkpoint()
+        accepted = keep(accepted)
         done.append(accepted)
         used = accepted.groupBy(F.col("councillor_id").alias("id")).agg(F.count(F.lit(1)).alias("_used"))
         open_c = (
@@ -79,9 +80,9 @@ def assign(patients: DataFrame, councillors: DataFrame, candidates: int = 12) ->
             .drop("_used")
             .where(F.col("left") > 0)
         )
-        open_c = open_c.checkpoint()
-        waiting = waiting.join(accepted.select(F.col("patient_id").alias("id")), "id", "left_anti").checkpoint()
-        cands = cands.join(accepted.select("patient_id"), "patient_id", "left_anti")
+        open_c = keep(open_c)
+        waiting = keep(waiting.join(accepted.select(F.col("patient_id").alias("id")), "id", "left_anti"))
+        cands = keep(cands.join(accepted.select("patient_id"), "patient_id", "left_anti"))
     out = waiting.select(
         F.col("id").alias("patient_id"),
         F.lit(None).cast("bigint").alias("councillor_id"),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from careroute.functions.geo import leg_text
 from careroute.operators.routing import LEG, usable_routes
-from careroute.sinks.versioned import write_version
+from careroute.session import materialized
+from careroute.sinks.versioned import read_latest, write_version
 from careroute.sources.rest import keyed_fetch
 
 RESPONSE_COLUMNS = ("response_id", *LEG, "fetched_at", "status_code", "body")
@@ -43,10 +44,15 @@ def fetch_routes(
 
 
 def refresh_routes(route_responses: DataFrame, store_root: str, url_template=None, fetch=None, **options) -> DataFrame:
-    """Fetch answers for every stored leg without a usable one, append them to the
-    response store at ``store_root`` as a new version, and return the new rows."""
-    spark = route_responses.sparkSession
-    start = route_responses.agg(F.max("response_id")).first()[0] or 0
-    new = fetch_routes(legs_without_answer(route_responses), start + 1, url_template, fetch, **options)
-    path = write_version(new.select(*RESPONSE_COLUMNS), store_root)
-    return spark.read.parquet(path)
+    """Fetch answers for every stored leg without a usable one and return the new rows.
+
+    The store at ``store_root`` keeps all answers fetched so far; legs that it answers are
+    not asked for again."""
+    stored = read_latest(route_responses.sparkSession, store_root)
+    known = route_responses.select(*RESPONSE_COLUMNS)
+    known = known if stored is None else known.unionByName(stored)
+    start = known.agg(F.max("response_id")).first()[0] or 0
+    new = fetch_routes(legs_without_answer(known), start + 1, url_template, fetch, **options)
+    new = materialized(new.select(*RESPONSE_COLUMNS), "fetched_routes")
+    write_version(new if stored is None else stored.unionByName(new), store_root)
+    return new

@@ -2,8 +2,9 @@
 
 Each takes ``(spark, base)`` and returns a lazy DataFrame; nothing runs until the caller
 acts on it, except the jobs that must write (publishing, snapshots, ingestion, merges),
-which write into a fresh folder under the session's shared folder and return the rows
-read back.
+which return the rows read back.  Those take ``root``, the folder they keep their tables and
+stream checkpoints in: a later call with the same folder goes on from what is there.  By
+default each call has a fresh one under the session's shared folder.
 """
 
 from __future__ import annotations
@@ -105,8 +106,13 @@ def preview_patient_locations(spark: SparkSession, base: str) -> DataFrame:
 # Routing
 
 
-def pair_routes(spark: SparkSession, base: str) -> DataFrame:
-    return RT.pair_routes(*_routing_inputs(spark, base))
+def pair_routes(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Answer every request, write the answers as the result table's next version and read it back."""
+    from careroute.session import new_work_dir
+    from careroute.sinks.versioned import write_version
+
+    answers = RT.pair_routes(*_routing_inputs(spark, base))
+    return spark.read.schema(answers.schema).parquet(write_version(answers, root or new_work_dir(spark, "pair_routes")))
 
 
 def pair_route_responses(spark: SparkSession, base: str) -> DataFrame:
@@ -238,31 +244,32 @@ def location_lookup_batch(spark: SparkSession, base: str) -> DataFrame:
     return op(*_t(spark, base, "location_lookups", "patients", "councillors", "accounts"))
 
 
-def _publish(spark: SparkSession, base: str, role_table: str, namespace: str) -> DataFrame:
+def _publish(spark: SparkSession, base: str, role_table: str, namespace: str, root: str | None) -> DataFrame:
     from careroute.operators.documents import location_documents
     from careroute.session import new_work_dir
     from careroute.sinks import hash_store
 
     accounts, roles, state = _t(spark, base, "accounts", role_table, "hash_state")
-    root = new_work_dir(spark, "hash_store")
-    hash_store.seed(spark, state.where(F.col("namespace") == namespace), root)
+    root = root or new_work_dir(spark, "hash_store")
+    if hash_store.read_namespace(spark, root, namespace) is None:
+        hash_store.seed(spark, state.where(F.col("namespace") == namespace), root)
     out = hash_store.publish(spark, location_documents(roles, accounts), root, namespace)
     return out.select("namespace", "field", "value")
 
 
-def publish_patient_locations(spark: SparkSession, base: str) -> DataFrame:
+def publish_patient_locations(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Upsert one document per patient account into the 'joined_table' hash; returns the
     namespace's new state as written."""
     from careroute.operators.documents import PATIENT_HASH
 
-    return _publish(spark, base, "patients", PATIENT_HASH)
+    return _publish(spark, base, "patients", PATIENT_HASH, root)
 
 
-def publish_councillor_locations(spark: SparkSession, base: str) -> DataFrame:
+def publish_councillor_locations(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Upsert one document per councillor account into the 'joined_table_1' hash."""
     from careroute.operators.documents import COUNCILLOR_HASH
 
-    return _publish(spark, base, "councillors", COUNCILLOR_HASH)
+    return _publish(spark, base, "councillors", COUNCILLOR_HASH, root)
 
 
 def publish_change_set(spark: SparkSession, base: str) -> DataFrame:
@@ -276,18 +283,18 @@ def publish_change_set(spark: SparkSession, base: str) -> DataFrame:
     return change_set(new, state)
 
 
-def snapshot_councillor_locations(spark: SparkSession, base: str) -> DataFrame:
+def snapshot_councillor_locations(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Write the located councillors as the 'councillor_locations' snapshot and read it back."""
     from careroute.session import new_work_dir
     from careroute.sinks.snapshot import read_snapshot, write_snapshot
 
     accounts, councillors = _t(spark, base, "accounts", "councillors")
-    root = new_work_dir(spark, "snapshots")
+    root = root or new_work_dir(spark, "snapshots")
     write_snapshot(R.located_role_keys(councillors, accounts), root, "councillor_locations")
     return read_snapshot(spark, root, "councillor_locations")
 
 
-def merge_account_snapshots(spark: SparkSession, base: str) -> DataFrame:
+def merge_account_snapshots(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Apply the account snapshots batch by batch (one batch per calendar quarter of
     ``created``) to a written current-accounts table, each merge a new version."""
     from careroute.session import new_work_dir
@@ -295,7 +302,7 @@ def merge_account_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
     accounts = read_table(spark, base, "accounts")
     rows = A.snapshot_rows(accounts, F.date_trunc("quarter", A.instant("created")).alias("_batch"))
-    root = new_work_dir(spark, "current_accounts")
+    root = root or new_work_dir(spark, "current_accounts")
     keys = [r[0] for r in rows.select("_batch").distinct().orderBy("_batch").collect()]
     for key in keys:
         batch = rows.where(F.col("_batch").eqNullSafe(F.lit(key))).drop("_batch")
@@ -314,8 +321,9 @@ def ingest_account_records(spark: SparkSession, base: str) -> DataFrame:
     from careroute.sources import records as REC
 
     root = new_work_dir(spark, "account_ingest")
-    REC.land_accounts(read_table(spark, base, "account_records")).write.partitionBy("outcome").parquet(root)
-    return REC.flat_accounts(spark.read.parquet(f"{root}/outcome=valid"))
+    landed = REC.land_accounts(read_table(spark, base, "account_records"))
+    landed.write.partitionBy("outcome").parquet(root)
+    return REC.flat_accounts(spark.read.schema(landed.schema).parquet(root).where("outcome = 'valid'"))
 
 
 def parse_accounts_strict(spark: SparkSession, base: str) -> DataFrame:
@@ -325,8 +333,9 @@ def parse_accounts_strict(spark: SparkSession, base: str) -> DataFrame:
     from careroute.sources import records as REC
 
     root = new_work_dir(spark, "strict_accounts")
-    REC.land_strict_accounts(read_table(spark, base, "account_records")).write.partitionBy("outcome").parquet(root)
-    return spark.read.parquet(f"{root}/outcome=valid").select(*REC.STRICT_COLUMNS)
+    landed = REC.land_strict_accounts(read_table(spark, base, "account_records"))
+    landed.write.partitionBy("outcome").parquet(root)
+    return spark.read.schema(landed.schema).parquet(root).where("outcome = 'valid'").select(*REC.STRICT_COLUMNS)
 
 
 def infer_role_schema(spark: SparkSession, base: str) -> DataFrame:
@@ -335,16 +344,16 @@ def infer_role_schema(spark: SparkSession, base: str) -> DataFrame:
     return role_fields(read_table(spark, base, "account_records"))
 
 
-def ingest_role_records(spark: SparkSession, base: str) -> DataFrame:
+def ingest_role_records(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Write one typed table per role collection (every field any record carries) and a
     quarantine; return the common role columns of the valid rows."""
     from careroute.session import new_work_dir
     from careroute.sources import records as REC
 
-    root = new_work_dir(spark, "role_ingest")
+    root = root or new_work_dir(spark, "role_ingest")
     records = read_table(spark, base, "account_records")
     validated = REC.validate_roles(records).checkpoint()
-    fields = REC.role_fields(records).collect()
+    fields = REC.role_fields(validated.where("reason is null").select("landing_id", "collection", "record")).collect()
     for coll in REC.ROLE_COLLECTIONS:
         schema = [(r["field"], r["spark_type"]) for r in fields if r["collection"] == coll]
         if schema:
@@ -358,18 +367,18 @@ def ingest_role_records(spark: SparkSession, base: str) -> DataFrame:
 # Streams (bounded replays of a table folder; a rerun with the same folders resumes)
 
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+def _stream_dirs(spark: SparkSession, job: str, root: str | None) -> tuple[str, str]:
     from careroute.session import new_work_dir
 
-    root = new_work_dir(spark, job)
+    root = root or new_work_dir(spark, job)
     return f"{root}/out", f"{root}/checkpoint"
 
 
-def request_dedup_stream(spark: SparkSession, base: str) -> DataFrame:
+def request_dedup_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     from careroute.sources.tables import stream_table
     from careroute.streaming.requests import dedup_requests
 
-    out, ckpt = _stream_dirs(spark, "request_dedup")
+    out, ckpt = _stream_dirs(spark, "request_dedup", root)
     return dedup_requests(stream_table(spark, base, "pair_requests"), out, ckpt)
 
 
@@ -394,49 +403,50 @@ def answer_stream_with(spark: SparkSession, base: str, dims_root: str, out: str,
     )
 
 
-def pair_routes_stream(spark: SparkSession, base: str) -> DataFrame:
+def pair_routes_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     from careroute.session import new_work_dir
 
-    root = new_work_dir(spark, "pair_routes_stream")
-    return answer_stream_with(spark, base, f"{root}/dims", f"{root}/out", f"{root}/checkpoint")
+    root = root or new_work_dir(spark, "pair_routes_stream")
+    dims = new_work_dir(spark, "pair_routes_tables")
+    return answer_stream_with(spark, base, dims, f"{root}/out", f"{root}/checkpoint")
 
 
-def request_counts_windowed(spark: SparkSession, base: str) -> DataFrame:
+def request_counts_windowed(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Hourly request counts per councillor from the request stream; at the end of the
     replay, windows still open in the state are read from the checkpoint and added."""
     from careroute.sources.tables import stream_table
     from careroute.streaming.requests import count_windows, open_windows
 
-    out, ckpt = _stream_dirs(spark, "request_counts_windowed")
+    out, ckpt = _stream_dirs(spark, "request_counts_windowed", root)
     emitted = count_windows(stream_table(spark, base, "pair_requests"), out, ckpt)
     return emitted.unionByName(open_windows(spark, ckpt))
 
 
-def kv_state_stream(spark: SparkSession, base: str) -> DataFrame:
+def kv_state_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     from careroute.session import new_work_dir
     from careroute.sources.tables import stream_table
     from careroute.streaming.tables import maintain_kv_state
 
-    root = new_work_dir(spark, "kv_state_stream")
+    root = root or new_work_dir(spark, "kv_state_stream")
     return maintain_kv_state(stream_table(spark, base, "kv_log"), f"{root}/store", f"{root}/checkpoint")
 
 
-def route_cache_stream(spark: SparkSession, base: str) -> DataFrame:
+def route_cache_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     from careroute.session import new_work_dir
     from careroute.sources.tables import stream_table
     from careroute.streaming.tables import maintain_route_cache
 
-    root = new_work_dir(spark, "route_cache_stream")
+    root = root or new_work_dir(spark, "route_cache_stream")
     return maintain_route_cache(stream_table(spark, base, "route_responses"), f"{root}/cache", f"{root}/checkpoint")
 
 
-def account_records_stream(spark: SparkSession, base: str) -> DataFrame:
+def account_records_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     from careroute.session import new_work_dir
     from careroute.sources import records as REC
     from careroute.sources.tables import stream_table
     from careroute.streaming.tables import validate_account_stream
 
-    root = new_work_dir(spark, "account_records_stream")
+    root = root or new_work_dir(spark, "account_records_stream")
     records = stream_table(spark, base, "account_records").where(F.col("collection") == "account")
     valid, _ = validate_account_stream(records, f"{root}/tables", f"{root}/checkpoint")
     return REC.flat_accounts(valid)

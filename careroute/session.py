@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(
@@ -51,6 +51,17 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/careroute/{job}/{uuid.uuid4().hex}"
 
 
+def materialized(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back.
+
+    Unlike a checkpointed frame, the result has its true size, so estimates of later joins
+    don't build on those of earlier ones.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[tuple[str, str]] = set()
 
 

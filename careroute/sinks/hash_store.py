@@ -11,15 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careroute.functions import json_fields as J
 from careroute.sinks.versioned import read_latest, write_version
 
 STATE_COLUMNS = ("namespace", "field", "value", "written_at")
 
 
 def canonical_json(c):
-    """JSON text in one canonical form (sorted keys, no spacing, unescaped text); null if
-    the text is not JSON.  Two documents are equal as parsed JSON when these are equal."""
-    return F.to_json(F.try_parse_json(c))
+    """JSON text in one canonical form (sorted keys, no spacing, unescaped text, numbers by
+    value); null if the text is not JSON.  Two documents with scalar members are equal as
+    parsed JSON when these are equal."""
+    v = J.parse(c)
+
+    def member(_, m):
+        number = F.try_variant_get(m, "$", "double")
+        whole = F.try_variant_get(m, "$", "bigint")
+        is_number = J.is_number(m, "$")
+        return F.when(is_number & (whole == number), whole.cast("string")).when(is_number, number.cast("string")).otherwise(F.to_json(m))
+
+    members = F.transform_values(F.try_variant_get(v, "$", "map<string,variant>"), member)
+    return F.when(J.is_object(v), F.to_json(members)).otherwise(F.to_json(v))
 
 
 def namespace_root(root: str, namespace: str) -> str:

@@ -19,8 +19,8 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root``, ascending."""
+def versions(spark: SparkSession, root: str, committed: bool = True) -> list[int]:
+    """Version numbers under ``root``, ascending; with ``committed`` only those written whole."""
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
         return []
@@ -28,7 +28,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     for st in fs.listStatus(path):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 found.append(int(name[len(_PREFIX):]))
     return sorted(found)
 
@@ -38,17 +38,19 @@ def version_path(root: str, version: int) -> str:
 
 
 def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of the table at ``root`` and return its path."""
-    spark = df.sparkSession
-    done = committed_versions(spark, root)
-    path = version_path(root, (done[-1] if done else 0) + 1)
+    """Write ``df`` as the next version of the table at ``root`` and return its path.
+
+    A version that a crash left half-written keeps its number; the next one goes after it.
+    """
+    taken = versions(df.sparkSession, root, committed=False)
+    path = version_path(root, (taken[-1] if taken else 0) + 1)
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version, or None when the table has none."""
-    done = committed_versions(spark, root)
+    done = versions(spark, root)
     if not done:
         return None
     return spark.read.parquet(version_path(root, done[-1]))

@@ -264,10 +264,17 @@ def role_table_ddl(fields: list[tuple[str, str]]) -> str:
 
 
 def typed_role_table(validated: DataFrame, collection: str, fields: list[tuple[str, str]]) -> DataFrame:
-    """Valid records of one collection typed with every field any of them carries."""
+    """Valid records of one collection typed with every field any of them carries.
+
+    Column names ignore case, so of fields that differ only in case the second gets the
+    suffix ``_2``, the third ``_3``."""
+    names, seen = ["landing_id"], {"landing_id": 1}
+    for name, _ in sorted(fields):
+        seen[name.lower()] = n = seen.get(name.lower(), 0) + 1
+        names.append(name if n == 1 else f"{name}_{n}")
     ddl = role_table_ddl(fields)
     rows = validated.where((F.col("collection") == collection) & F.col("reason").isNull())
-    return rows.select("landing_id", F.from_json(F.col("record"), ddl).alias("r")).select("landing_id", "r.*")
+    return rows.select("landing_id", F.from_json(F.col("record"), ddl).alias("r")).select("landing_id", "r.*").toDF(*names)
 
 
 def role_summary(validated: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -130,7 +131,7 @@ def collection_scan(spark: SparkSession, urls: list[str], partitions: int | None
 
 def _fetcher(url_template: str, timeout: float, header_name, header_env) -> Callable[[str], tuple[int, str]]:
     def fetch(key: str) -> tuple[int, str]:
-        return http_get(url_template.format(key=key), timeout, header_name, header_env)
+        return http_get(url_template.format(key=quote(key, safe=",:")), timeout, header_name, header_env)
 
     return fetch
 
@@ -183,5 +184,6 @@ def keyed_fetch(
             raise ValueError("give url_template or fetch")
         fetch = _fetcher(url_template, timeout, header_name, header_env)
     distinct = keys.select(F.col(key_col).cast("string").alias("key")).where(F.col("key").isNotNull()).distinct()
-    fetched = fetch_keys(distinct, fetch, max_workers).checkpoint()
+    tasks = 2 * keys.sparkSession.sparkContext.defaultParallelism
+    fetched = fetch_keys(distinct.repartition(tasks), fetch, max_workers).checkpoint()
     return keys.join(fetched, keys[key_col].cast("string") == fetched["key"], "left").drop("key")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careroute.schemas import ACCOUNT
+
 TABLES = (
     "accounts",
     "account_records",
@@ -22,8 +24,11 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table lazily; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(base, name))
+    """Read one table lazily; column pruning and filters reach the Parquet scan.
+
+    Accounts are read with their declared nested schema."""
+    reader = spark.read.schema(ACCOUNT) if name == "accounts" else spark.read
+    return reader.parquet(table_path(base, name))
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
