@@ -26,7 +26,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, reserve: in
     words = int((lengths * counts).sum())
     if words <= budget:
         return counts.copy()
-    taken = (counts * (budget / max(words, 1))).astype(np.int64)
+    taken = (counts * (max(0, budget - reserve) / words)).astype(np.int64)
     left = budget - int((lengths * taken).sum())
     while left < 0:  # rounding of very large shares
         k = int(np.argmax(taken * lengths))

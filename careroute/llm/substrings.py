@@ -103,12 +103,35 @@ def stretches(chunk: Chunk, length: int) -> pd.DataFrame:
 
 
 def earliest(rows: pd.DataFrame, key: str) -> pd.DataFrame:
-    """Mark in ``again`` the rows whose ``key`` occurs at an earlier place in this batch."""
+    """Settle rows whose ``key`` occurs at an earlier place in this batch.
+
+    They come back as ``again``, neighbours joined; nothing else needs to be compared with them.
+    """
     rows = rows.iloc[np.lexsort((rows["start"], rows["id"], rows[key]))]
     k, i, s = (rows[c].to_numpy() for c in (key, "id", "start"))
     new = np.concatenate(([True], k[1:] != k[:-1]))[: len(rows)]
     first = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
-    return rows.assign(again=(i != i[first]) | (s != s[first]))
+    again = (i != i[first]) | (s != s[first])
+    later = rows[again].sort_values(["id", "start"])
+    i, s = later["id"].to_numpy(), later["start"].to_numpy()
+    end = s + later["more"].to_numpy()
+    cut = (i[1:] != i[:-1]) | (s[1:] > end[:-1] + 1)
+    head, tail = np.flatnonzero(np.concatenate(([True], cut))[: len(s)]), np.flatnonzero(np.concatenate((cut, [True]))[-len(s) or 1 :][: len(s)])
+    joined = later.iloc[head].assign(more=(end[tail] - s[head]).astype(np.int32), again=True)
+    return pd.concat([rows[~again].assign(again=False), joined])
+
+
+def in_batches(frames: Iterator[pd.DataFrame], size: int = 1_000_000) -> Iterator[pd.DataFrame]:
+    """Join frames until they have ``size`` rows, which bounds the memory of a task."""
+    held, n = [], 0
+    for frame in frames:
+        held.append(frame)
+        n += len(frame)
+        if n >= size:
+            yield pd.concat(held)
+            held, n = [], 0
+    if n:
+        yield pd.concat(held)
 
 
 def find_repeats(bodies: DataFrame, length: int) -> DataFrame:
@@ -119,9 +142,8 @@ def find_repeats(bodies: DataFrame, length: int) -> DataFrame:
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [stretches(c, length) for c in chunks(batch["id"], batch["text"], length)]
-            if found:
-                yield earliest(pd.concat(found), "whole")
+            for rows in in_batches(stretches(c, length) for c in chunks(batch["id"], batch["text"], length)):
+                yield earliest(rows, "whole")
 
     sample = bodies.orderBy(F.xxhash64("id"), "id").limit(500).mapInPandas(suffixes, schema)
     leads = np.sort(np.array([r[0] for r in sample.select("lead").sample(0.2, 1).collect()], np.int64))
@@ -149,37 +171,39 @@ def find_repeats(bodies: DataFrame, length: int) -> DataFrame:
 def edge_repeats(bodies: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     """Compare the windows of stretches (id, start, more) one by one."""
     asked = edges.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("more").alias("mores"))
-    schema = "print long, id long, start long, again boolean"
+    schema = "print long, id long, start long, more int, again boolean"
+
+    def asked_windows(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        wanted = {}
+        for i, starts, mores in zip(batch["id"], batch["starts"], batch["mores"]):
+            change = np.zeros(int((starts + mores).max()) + 2, np.int32)
+            np.add.at(change, starts, 1)
+            np.add.at(change, starts + mores + 1, -1)
+            wanted[i] = np.flatnonzero(change.cumsum() > 0)
+        for chunk in chunks(batch["id"], batch["text"], length):
+            inside = chunk.windows(length)
+            at = []
+            for begin, i, offset in zip(chunk.begin, chunk.ids, chunk.offsets):
+                here = wanted[i] - offset + begin
+                size = np.searchsorted(chunk.begin, begin, side="right")
+                end = chunk.begin[size] if size < len(chunk.begin) else len(chunk.data)
+                at.append(here[(here >= begin) & (here < min(end, len(inside)))])
+            at = np.concatenate(at)
+            at = at[inside[at]]
+            ids, starts = chunk.place(at)
+            yield pd.DataFrame({"print": chunk.prints(at, at + length).view(np.int64), "id": ids, "start": starts, "more": np.int32(0)})
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            wanted = {}
-            for i, starts, mores in zip(batch["id"], batch["starts"], batch["mores"]):
-                change = np.zeros(int((starts + mores).max()) + 2, np.int32)
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + mores + 1, -1)
-                wanted[i] = change.cumsum() > 0
-            found = []
-            for chunk in chunks(batch["id"], batch["text"], length):
-                at = np.flatnonzero(chunk.windows(length))
-                ids, starts = chunk.place(at)
-                cut = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1)) if len(ids) else []
-                keep = np.zeros(len(at), bool)
-                for low, high in zip(cut, [*cut[1:], len(ids)]):
-                    mask = wanted[ids[low]]
-                    near = starts[low:high]
-                    keep[low:high] = (near < len(mask)) & mask[np.minimum(near, len(mask) - 1)]
-                at = at[keep]
-                found.append(pd.DataFrame({"print": chunk.prints(at, at + length).view(np.int64), "id": ids[keep], "start": starts[keep]}))
-            if found:
-                yield earliest(pd.concat(found), "print")
+            for rows in in_batches(asked_windows(batch)):
+                yield earliest(rows, "print")
 
     texts = rows_among(bodies, "id", edges.select("id")).join(asked, "id")
     single = texts.mapInPandas(windows, schema)
     settled = single.withColumn("key", F.when(F.col("again"), F.col("id")).otherwise(F.col("print")))
     in_order = Window.partitionBy("key", "again", "print").orderBy("id", "start")
     found = settled.withColumn("later", F.col("again") | (F.rank().over(in_order) > 1)).where("later")
-    return found.select("id", "start", F.lit(0).alias("more"))
+    return found.select("id", "start", "more")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
