@@ -182,7 +182,8 @@ def score_quality(
     )
     agreed = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("y"), F.max("quality").alias("most"))
     known = measured.where(~F.col("held_out")).join(agreed.where("y = most"), "doc_id")
-    sample = known.orderBy(F.xxhash64(F.lit("quality"), "doc_id"), "x").limit(max_labelled).select("x", "y").collect()
+    drawn = known.orderBy(F.xxhash64(F.lit("quality"), "doc_id"), "x").limit(max_labelled)
+    sample = landed(drawn.select("x", "y"), "quality-sample").collect()
     model = fit(np.array([r["x"] for r in sample]).reshape(len(sample), len(FEATURES)), np.array([r["y"] for r in sample], float))
 
     @F.pandas_udf("double")

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careroute.llm.common import fresh, prepare
+from careroute.llm.common import fresh, landed, prepare
 
 SUB_BITS = 24
 
@@ -62,7 +62,7 @@ def shard_documents(
     ranges = max(8 * shards, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     chance = (F.xxhash64(F.lit("sample"), F.col(doc_id), F.col(key)).bitwiseAND(F.lit((1 << 52) - 1)) + 1) / float(1 << 52)
     drawn = keyed.select(key, (-F.log(chance) / F.col("size")).alias("_draw")).orderBy("_draw", key)
-    sample = np.sort(np.array([r[0] for r in drawn.limit(sample_per_range * ranges).collect()], np.int64))
+    sample = np.sort(np.array([r[0] for r in landed(drawn.limit(sample_per_range * ranges), "shard-sample").collect()], np.int64))
     cuts = quantile_splitters(sample, ranges)
 
     def ranged(cuts: np.ndarray) -> DataFrame:
