@@ -272,6 +272,20 @@ def publish_councillor_locations(spark: SparkSession, base: str, root: str | Non
     return _publish(spark, base, "councillors", COUNCILLOR_HASH, root)
 
 
+def key_json_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every located patient's and councillor's JSON document with the account id it holds."""
+    from careroute.operators.documents import COUNCILLOR_HASH, DOC_FIELDS, PATIENT_HASH, key_json_documents as keyed, rows_to_json
+
+    accounts, patients, councillors = _t(spark, base, "accounts", "patients", "councillors")
+
+    def documents(roles: DataFrame, namespace: str) -> DataFrame:
+        docs = keyed(rows_to_json(R.located_role_keys(roles, accounts).select(*DOC_FIELDS)))
+        role_id = F.get_json_object("value", "$.id").cast("bigint").alias("id")
+        return docs.select(F.lit(namespace).alias("namespace"), role_id, F.col("field").cast("bigint").alias("account_id"), F.col("value").alias("document"))
+
+    return documents(patients, PATIENT_HASH).unionByName(documents(councillors, COUNCILLOR_HASH))
+
+
 def publish_change_set(spark: SparkSession, base: str) -> DataFrame:
     from careroute.operators.documents import COUNCILLOR_HASH, PATIENT_HASH, change_set, location_documents
 

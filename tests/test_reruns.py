@@ -107,3 +107,16 @@ def test_fetched_routes_are_kept_and_not_asked_again(spark, base, scratch):
     n = first.count()
     assert n and refresh_routes(stored, scratch, fetch=lambda leg: (200, body)).count() == 0
     assert read_latest(spark, scratch).count() == n
+
+
+def test_every_located_role_row_has_a_document(spark, base):
+    accounts = {r["id"]: r for r in jobs.latest_accounts(spark, base).collect()}
+    want = {}
+    for name, table in (("joined_table", "patients"), ("joined_table_1", "councillors")):
+        for r in read_table(spark, base, table).collect():
+            if a := accounts.get(r["user_id"]):
+                doc = {"account_id": a["id"], "region": a["region"], "lat": a["lat"], "lng": a["lng"], "user_id": a["id"], "id": r["id"]}
+                want[name, r["id"]] = (a["id"], {k: v for k, v in doc.items() if v is not None})
+    got = jobs.key_json_documents(spark, base).collect()
+    assert len(got) == len(want)
+    assert {(r["namespace"], r["id"]): (r["account_id"], json.loads(r["document"])) for r in got} == want
