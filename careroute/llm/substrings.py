@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from careroute.llm.common import hashed_members, landed, prepare, rows_among
 from careroute.llm.hashing import mixed, multipliers
 
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 GRAM = 32
 BASE = 0xD1342543DE82EF95
 U = np.uint64
@@ -122,16 +122,27 @@ def earliest(rows: pd.DataFrame, key: str) -> pd.DataFrame:
 
 
 def in_batches(frames: Iterator[pd.DataFrame], size: int = 1_000_000) -> Iterator[pd.DataFrame]:
-    """Join frames until they have ``size`` rows, which bounds the memory of a task."""
+    """Join frames until they have ``size`` rows, which bounds the memory of a task.
+
+    A batch belongs to its reader alone, so it can be freed before the next is built.
+    """
     held, n = [], 0
     for frame in frames:
         held.append(frame)
         n += len(frame)
         if n >= size:
-            yield pd.concat(held)
-            held, n = [], 0
+            held, n = [pd.concat(held)], 0
+            yield held.pop()
     if n:
-        yield pd.concat(held)
+        held = [pd.concat(held)]
+        yield held.pop()
+
+
+def settled_rows(frames: Iterator[pd.DataFrame], key: str, size: int = 1 << 16) -> Iterator[pd.DataFrame]:
+    """``earliest`` of every batch, handed on in small pieces."""
+    for rows in map(functools.partial(earliest, key=key), in_batches(frames)):
+        for low in range(0, len(rows), size):
+            yield rows.iloc[low : low + size]
 
 
 def find_repeats(bodies: DataFrame, length: int) -> DataFrame:
@@ -142,8 +153,7 @@ def find_repeats(bodies: DataFrame, length: int) -> DataFrame:
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for rows in in_batches(stretches(c, length) for c in chunks(batch["id"], batch["text"], length)):
-                yield earliest(rows, "whole")
+            yield from settled_rows((stretches(c, length) for c in chunks(batch["id"], batch["text"], length)), "whole")
 
     sample = bodies.orderBy(F.xxhash64("id"), "id").limit(500).mapInPandas(suffixes, schema)
     leads = np.sort(np.array([r[0] for r in sample.select("lead").sample(0.2, 1).collect()], np.int64))
@@ -195,8 +205,7 @@ def edge_repeats(bodies: DataFrame, edges: DataFrame, length: int) -> DataFrame:
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for rows in in_batches(asked_windows(batch)):
-                yield earliest(rows, "print")
+            yield from settled_rows(asked_windows(batch), "print")
 
     texts = rows_among(bodies, "id", edges.select("id")).join(asked, "id")
     single = texts.mapInPandas(windows, schema)
