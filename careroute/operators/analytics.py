@@ -164,3 +164,16 @@ def route_detour_factor(route_responses, councillors, accounts) -> DataFrame:
     return per_leg.groupBy("region_key").agg(
         F.count(F.lit(1)).alias("legs"), F.avg("detour").alias("mean_detour"), F.max("detour").alias("max_detour")
     )
+
+
+def councillor_load_weekly(pair_requests: DataFrame, councillors: DataFrame) -> DataFrame:
+    """Distinct requests per councillor and UTC week against the weekly session capacity.
+
+    Councillor ids without a row, or without a capacity, stay with ``over_capacity`` null."""
+    reqs = distinct_requests(pair_requests.select("request_id", "councillor_id", "requested_at"))
+    load = reqs.groupBy("councillor_id", utc_week_monday(F.col("requested_at")).alias("week")).agg(F.count(F.lit(1)).alias("requests"))
+    capacity = councillors.groupBy(F.col("id").alias("councillor_id")).agg(F.max("max_weekly_sessions").alias("max_weekly_sessions"))
+    return load.join(capacity, "councillor_id", "left").select(
+        "councillor_id", "week", "requests", "max_weekly_sessions",
+        (F.col("requests") > F.col("max_weekly_sessions")).alias("over_capacity"),
+    )

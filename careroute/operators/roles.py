@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careroute.operators.accounts import current_accounts, current_points
@@ -101,18 +101,23 @@ def preview_located(located: DataFrame, n: int = 20) -> DataFrame:
     return located.orderBy("account_id", "id").limit(n)
 
 
+def decimal_id(column: str) -> Column:
+    """An id given as text, read as a decimal integer; null for any other text."""
+    text = F.regexp_replace(F.col(column).cast("string"), r"^\s+|\s+$", "")
+    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+
+
 def role_accounts_aliased(account_points: DataFrame, roles: DataFrame, role: str) -> DataFrame:
     """Join account points whose ``account_id`` may be text (``"41"``, ``" 041 "``) to a
     role's integer ``user_id``: ``account_id, region, latitude, longitude, <role>_id,
     <role>_user_id``.  Text that is not a decimal integer matches nothing and never fails;
     the cast applies to the account side once, so the role key stays a plain column."""
-    key = F.regexp_replace(F.col("account_id").cast("string"), r"^\s+|\s+$", "")
     pts = account_points.select(
         "account_id",
         "region",
         F.col("lat").alias("latitude"),
         F.col("lng").alias("longitude"),
-        F.when(key.rlike(r"^[0-9]+$"), key.try_cast("bigint")).alias("_key"),
+        decimal_id("account_id").alias("_key"),
     )
     r = roles.select(F.col("id").alias(f"{role}_id"), F.col("user_id").alias(f"{role}_user_id"))
     return pts.join(r, pts["_key"] == r[f"{role}_user_id"], "inner").drop("_key")

@@ -167,3 +167,12 @@ per AS (SELECT DISTINCT g.from_lat, g.from_lng, g.to_lat, g.to_lng, cp.region_ke
         FROM g JOIN cp ON cp.lat = g.to_lat AND cp.lng = g.to_lng WHERE g.gc > 0)
 SELECT region_key, count(*) AS legs, avg(detour) AS mean_detour, max(detour) AS max_detour FROM per GROUP BY 1
 """
+
+COUNCILLOR_LOAD_WEEKLY_SQL = """
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM pair_requests),
+load AS (SELECT councillor_id, CAST(date_trunc('week', timezone('UTC', requested_at)) AS DATE) AS week, count(*) AS requests
+         FROM req GROUP BY ALL),
+capacity AS (SELECT id, max(max_weekly_sessions) AS max_weekly_sessions FROM councillors GROUP BY id)
+SELECT councillor_id, week, requests, max_weekly_sessions, requests > max_weekly_sessions AS over_capacity
+FROM load LEFT JOIN capacity ON id = councillor_id
+"""

@@ -166,6 +166,10 @@ def councillor_demand_daily(spark: SparkSession, base: str) -> DataFrame:
     return AN.councillor_demand_daily(*_t(spark, base, "pair_requests"))
 
 
+def councillor_load_weekly(spark: SparkSession, base: str) -> DataFrame:
+    return AN.councillor_load_weekly(*_t(spark, base, "pair_requests", "councillors"))
+
+
 def region_demand_weekly(spark: SparkSession, base: str) -> DataFrame:
     return AN.region_demand_weekly(*_t(spark, base, "pair_requests", "councillors", "accounts"))
 
@@ -286,6 +290,17 @@ def key_json_documents(spark: SparkSession, base: str) -> DataFrame:
     return documents(patients, PATIENT_HASH).unionByName(documents(councillors, COUNCILLOR_HASH))
 
 
+def rows_to_json(spark: SparkSession, base: str) -> DataFrame:
+    """Every located patient and councillor, all columns, as one JSON document per row."""
+    accounts, patients, councillors = _t(spark, base, "accounts", "patients", "councillors")
+
+    def documents(roles: DataFrame, role: str) -> DataFrame:
+        located = R.located_roles(roles, accounts)
+        return located.select(F.lit(role).alias("role"), "id", F.to_json(F.struct(*located.columns)).alias("document"))
+
+    return documents(patients, "patient").unionByName(documents(councillors, "councillor"))
+
+
 def publish_change_set(spark: SparkSession, base: str) -> DataFrame:
     from careroute.operators.documents import COUNCILLOR_HASH, PATIENT_HASH, change_set, location_documents
 
@@ -352,6 +367,26 @@ def parse_accounts_strict(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(landed.schema).parquet(root).where("outcome = 'valid'").select(*REC.STRICT_COLUMNS)
 
 
+def role_accounts_aliased(spark: SparkSession, base: str) -> DataFrame:
+    """Landed patients and councillors with the coordinates of landed accounts, whose ids are text."""
+    from careroute.sources import records as REC
+
+    records = read_table(spark, base, "account_records")
+    valid = REC.land_strict_accounts(records).where("outcome = 'valid'").select("collection", *REC.STRICT_COLUMNS)
+    accounts = REC.latest_landings(valid, records, R.decimal_id("id"))
+    points = accounts.select(F.col("id").alias("account_id"), "region", F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
+    roles = REC.latest_landings(REC.role_summary(REC.validate_roles(records)), records, F.col("id"))
+
+    def joined(role: str) -> DataFrame:
+        found = R.role_accounts_aliased(points, roles.where(F.col("collection") == role), role)
+        return found.select(
+            F.lit(role).alias("role"), "account_id", "region", "latitude", "longitude",
+            F.col(f"{role}_id").alias("role_id"), F.col(f"{role}_user_id").alias("role_user_id"),
+        )
+
+    return joined("patient").unionByName(joined("councillor"))
+
+
 def infer_role_schema(spark: SparkSession, base: str) -> DataFrame:
     from careroute.sources.records import role_fields
 

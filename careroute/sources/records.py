@@ -298,3 +298,13 @@ def role_summary(validated: DataFrame) -> DataFrame:
         text("created").alias("created"),
         text("specialty").alias("specialty"),
     )
+
+
+def latest_landings(rows: DataFrame, records: DataFrame, key: Column) -> DataFrame:
+    """Of ``rows`` with one ``collection`` and ``key``, the one fetched last (ties: greatest
+    landing_id).  Rows with a null key drop."""
+    fetched = records.select("landing_id", "fetched_at").distinct()
+    keyed = rows.withColumn("_key", key).where("_key is not null").join(fetched, "landing_id")
+    rest = [c for c in rows.columns if c not in ("landing_id", "collection")]
+    latest = F.max(F.struct("fetched_at", "landing_id", *rest))
+    return keyed.groupBy("collection", "_key").agg(latest.alias("_r")).select("collection", "_r.*").select(*rows.columns)

@@ -34,6 +34,7 @@ CASES = {
     "pair_status_daily": RS.PAIR_STATUS_DAILY_SQL,
     "route_response_errors": RS.ROUTE_RESPONSE_ERRORS_SQL,
     "councillor_demand_daily": RS.COUNCILLOR_DEMAND_DAILY_SQL,
+    "councillor_load_weekly": RS.COUNCILLOR_LOAD_WEEKLY_SQL,
     "region_demand_weekly": RS.REGION_DEMAND_WEEKLY_SQL,
     "late_request_report": RS.LATE_REQUEST_REPORT_SQL,
     "duplicate_request_report": RS.DUPLICATE_REQUEST_REPORT_SQL,
