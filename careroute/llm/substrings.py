@@ -102,23 +102,27 @@ def stretches(chunk: Chunk, length: int) -> pd.DataFrame:
     })
 
 
-def earliest(rows: pd.DataFrame, key: str) -> pd.DataFrame:
-    """Settle rows whose ``key`` occurs at an earlier place in this batch.
+def earliest(rows: pd.DataFrame, key: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Split rows by whether their ``key`` occurs at an earlier place in this batch.
 
-    They come back as ``again``, neighbours joined; nothing else needs to be compared with them.
+    Those that do are settled: they come second, as ``again`` with neighbours joined, and nothing
+    else needs to be compared with them.
     """
-    rows = rows.iloc[np.lexsort((rows["start"], rows["id"], rows[key]))]
     k, i, s = (rows[c].to_numpy() for c in (key, "id", "start"))
+    order = np.lexsort((s, i, k))
+    k = k[order]
     new = np.concatenate(([True], k[1:] != k[:-1]))[: len(rows)]
-    first = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
-    again = (i != i[first]) | (s != s[first])
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))]
+    again = np.zeros(len(rows), bool)
+    again[order] = (i[order] != i[first]) | (s[order] != s[first])
+    del k, order, new, first
     later = rows[again].sort_values(["id", "start"])
     i, s = later["id"].to_numpy(), later["start"].to_numpy()
     end = s + later["more"].to_numpy()
     cut = (i[1:] != i[:-1]) | (s[1:] > end[:-1] + 1)
     head, tail = np.flatnonzero(np.concatenate(([True], cut))[: len(s)]), np.flatnonzero(np.concatenate((cut, [True]))[-len(s) or 1 :][: len(s)])
     joined = later.iloc[head].assign(more=(end[tail] - s[head]).astype(np.int32), again=True)
-    return pd.concat([rows[~again].assign(again=False), joined])
+    return rows[~again].assign(again=False), joined
 
 
 def in_batches(frames: Iterator[pd.DataFrame], size: int = 1_000_000) -> Iterator[pd.DataFrame]:
@@ -140,9 +144,10 @@ def in_batches(frames: Iterator[pd.DataFrame], size: int = 1_000_000) -> Iterato
 
 def settled_rows(frames: Iterator[pd.DataFrame], key: str, size: int = 1 << 16) -> Iterator[pd.DataFrame]:
     """``earliest`` of every batch, handed on in small pieces."""
-    for rows in map(functools.partial(earliest, key=key), in_batches(frames)):
-        for low in range(0, len(rows), size):
-            yield rows.iloc[low : low + size]
+    for parts in map(functools.partial(earliest, key=key), in_batches(frames)):
+        for rows in parts:
+            for low in range(0, len(rows), size):
+                yield rows.iloc[low : low + size]
 
 
 def find_repeats(bodies: DataFrame, length: int) -> DataFrame:
@@ -159,15 +164,15 @@ def find_repeats(bodies: DataFrame, length: int) -> DataFrame:
     leads = np.sort(np.array([r[0] for r in sample.select("lead").sample(0.2, 1).collect()], np.int64))
     splitters = leads[np.arange(1, ranges) * len(leads) // ranges] if len(leads) else leads
 
-    @F.pandas_udf("int")
-    def range_of(lead: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(splitters, lead.to_numpy(), side="right").astype(np.int32))
+    def ranged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in suffixes(batches):
+            place = np.searchsorted(splitters, rows["lead"].to_numpy(), side="right")
+            yield rows.assign(range=np.where(rows["again"], rows["whole"] % ranges, place).astype(np.int32))
 
     in_order = Window.partitionBy("range", "lead", "whole").orderBy("id", "start")
     alike = Window.partitionBy("range", "lead")
     compared = (
-        bodies.mapInPandas(suffixes, schema)
-        .withColumn("range", F.when(F.col("again"), F.pmod("whole", F.lit(ranges)).cast("int")).otherwise(range_of("lead")))
+        bodies.mapInPandas(ranged, schema + ", range int")
         .withColumn("lead", F.when(~F.col("again"), F.col("lead")))
         .repartition("range")
         .withColumn("again", F.col("again") | (F.rank().over(in_order) > 1))
