@@ -7,6 +7,7 @@ family counts only if the paragraph also matches one of the family's notice temp
 
 from __future__ import annotations
 
+import functools
 import re
 from dataclasses import dataclass
 
@@ -116,7 +117,7 @@ class LicenceModel:
     threshold: float = 0.5
 
     def probabilities(self, words: list[str]) -> np.ndarray:
-        seen = [self.columns[g] for g in ngrams(words) if g in self.columns]
+        seen = sorted(self.columns[g] for g in ngrams(words) if g in self.columns)
         logits = self.bias + self.weights[seen].sum(axis=0) / max(1.0, len(seen)) ** 0.5
         odds = np.exp(logits - logits.max())
         return odds / odds.sum()
@@ -146,9 +147,12 @@ def variants(words: list[str], rng: np.random.Generator, n: int) -> list[list[st
     return out
 
 
+@functools.cache
 def train(seed: int = 7, copies: int = 24, steps: int = 400, false_alarms: float = 0.01) -> LicenceModel:
     """Fit the regression, then set the threshold so that of the unknown paragraphs kept out
-    of the fit at most ``false_alarms`` are taken for a licence."""
+    of the fit at most ``false_alarms`` are taken for a licence.
+
+    The result depends on the arguments alone, so a process trains each model once."""
     rng = np.random.default_rng(seed)
     families = [*TEMPLATES, UNKNOWN]
     rows = [(v, f) for f, texts in TEMPLATES.items() for t in texts for v in variants(terms(t), rng, copies)]
@@ -158,16 +162,20 @@ def train(seed: int = 7, copies: int = 24, steps: int = 400, false_alarms: float
     order = rng.permutation(len(rows))
     kept_out, learnt = order[: len(rows) // 5], order[len(rows) // 5 :]
     columns = {g: k for k, g in enumerate(sorted({g for k in learnt for g in ngrams(rows[k][0])}))}
-    x, y = np.zeros((len(learnt), len(columns))), np.zeros((len(learnt), len(families)))
-    for r, k in enumerate(learnt):
-        seen = [columns[g] for g in ngrams(rows[k][0])]
-        x[r, seen], y[r, families.index(rows[k][1])] = max(1, len(seen)) ** -0.5, 1
+    # The n-grams of all paragraphs one after another: every paragraph and every column has some.
+    seen = [sorted(columns[g] for g in ngrams(rows[k][0])) for k in learnt]
+    sizes, column = np.array([len(s) for s in seen]), np.concatenate(seen)
+    row, value = np.repeat(np.arange(len(seen)), sizes), np.repeat(sizes**-0.5, sizes)[:, None]
+    row_starts, by_column = np.cumsum(sizes) - sizes, np.argsort(column, kind="stable")
+    column_starts = np.searchsorted(column[by_column], np.arange(len(columns)))
+    y = np.eye(len(families))[[families.index(rows[k][1]) for k in learnt]]
     weights, bias = np.zeros((len(columns), len(families))), np.zeros(len(families))
     for _ in range(steps):
-        z = x @ weights + bias
+        z = np.add.reduceat(weights[column] * value, row_starts) + bias
         p = np.exp(z - z.max(1, keepdims=True))
         miss = y - p / p.sum(1, keepdims=True)
-        weights += 8.0 * (x.T @ miss / len(x) - 1e-5 * weights)
+        slope = np.add.reduceat((miss[row] * value)[by_column], column_starts) / len(seen)
+        weights += 8.0 * (slope - 1e-5 * weights)
         bias += miss.mean(0)
     model = LicenceModel(families, columns, weights, bias)
     alarms = [1 - model.probabilities(rows[k][0])[-1] for k in kept_out if rows[k][1] == UNKNOWN]
