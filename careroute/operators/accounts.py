@@ -35,11 +35,12 @@ def instant(c: Column | str) -> Column:
     return F.try_to_timestamp(F.col(c) if isinstance(c, str) else c)
 
 
-# After (updated, email), exact ties are broken by the point, the region, activity and
-# role, a present value beating null, so every report picks the same current row.  Only
+# After (updated, email), exact ties are broken by having a whole point, then by the point, the
+# region, activity and role, a present value beating null, so every report picks the same current row.  Only
 # those leaves of the address are read, so long street texts are never scanned for it.
 def _tie_break() -> list[Column]:
     return [
+        has_point(F.col("address.location.lat"), F.col("address.location.lng")).alias("_whole_point"),
         F.col("address.location.lat").alias("lat"),
         F.col("address.location.lng").alias("lng"),
         F.col("address.region").alias("region"),
@@ -66,7 +67,7 @@ def current_accounts(accounts: DataFrame, fields: Sequence[str] = ()) -> DataFra
     """One row per id: ``id, updated_ts, email``, the current point (``lat, lng``),
     ``region``, ``is_active``, ``role`` and any other ``fields`` of its current row."""
     latest = F.max(current_row_order(accounts, fields))
-    return accounts.groupBy("id").agg(latest.alias("_cur")).select("id", "_cur.*")
+    return accounts.groupBy("id").agg(latest.alias("_cur")).select("id", "_cur.*").drop("_whole_point")
 
 
 def account_points(current: DataFrame) -> DataFrame:
@@ -249,9 +250,10 @@ def merge_snapshots(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch of snapshot rows into a current-accounts table keyed by id.
 
     A row replaces the target's when its ``updated`` is later, or equal with a greater
-    e-mail.  The merge is a grouped max, so it is order-free and idempotent: merging a
+    e-mail; further ties go as in ``current_row_order``.  The merge is a grouped max, so it is order-free and idempotent: merging a
     batch twice, or batches in any split and order, gives the same table.
     """
     rows = batch if target is None else target.unionByName(batch)
-    best = F.max(F.struct("updated", "email", "region", "lat", "lng", "role", "is_active"))
-    return rows.groupBy("id").agg(best.alias("r")).select("id", "r.*")
+    whole_point = has_point(F.col("lat"), F.col("lng")).alias("_whole_point")
+    best = F.max(F.struct("updated", "email", whole_point, "lat", "lng", "region", "is_active", "role"))
+    return rows.groupBy("id").agg(best.alias("r")).select("id", *[f"r.{c}" for c in MERGED_COLUMNS[1:]])

@@ -4,15 +4,18 @@ They run on DuckDB over views named after the tables and serve as independent ch
 the Spark operators (the operators never use them).
 """
 
-# The current account of each id: latest ``updated`` instant, ties to the greatest e-mail.
+# Of an id's rows with the latest ``updated``, the first in this order is the current one.
+CURRENT_ROW_TIES = """
+    email DESC NULLS LAST, (address.location.lat IS NOT NULL AND address.location.lng IS NOT NULL) DESC,
+    address.location.lat DESC NULLS LAST, address.location.lng DESC NULLS LAST, address.region DESC NULLS LAST,
+    is_active DESC NULLS LAST, role DESC NULLS LAST"""
+
+# The current account of each id: latest ``updated`` instant, then the order above.
 CURRENT_ACCOUNTS_CTE = """
 cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, try_cast(updated AS TIMESTAMPTZ) AS updated_ts,
-           row_number() OVER (PARTITION BY id ORDER BY try_cast(updated AS TIMESTAMPTZ) DESC NULLS LAST,
-                                                   email DESC NULLS LAST, address.location.lat DESC NULLS LAST,
-                                                   address.location.lng DESC NULLS LAST, address.region DESC NULLS LAST,
-                                                   is_active DESC NULLS LAST, role DESC NULLS LAST) AS rn
+           row_number() OVER (PARTITION BY id ORDER BY try_cast(updated AS TIMESTAMPTZ) DESC NULLS LAST,""" + CURRENT_ROW_TIES + """) AS rn
     FROM accounts) WHERE rn = 1),
 pts AS (
   SELECT id AS account_id, address.region AS region, address.location.lat AS lat,

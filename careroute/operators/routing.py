@@ -109,7 +109,8 @@ def resolve_pair_keys(pairs: DataFrame, patients: DataFrame, councillors: DataFr
     return resolve_with(pairs, p, c)
 
 
-def _status(route_found: Column) -> Column:
+def answer_status(route_found: Column) -> Column:
+    """The first missing piece of a resolved request, or ok."""
     return (
         F.when(~F.col("p_found"), "unknown_patient")
         .when(~F.col("c_found"), "unknown_councillor")
@@ -134,7 +135,7 @@ def answer_with(pairs: DataFrame, p: DataFrame, c: DataFrame, best_routes: DataF
         & (resolved["councillor_lng"] == routes["_to_lng"])
     )
     j = resolved.join(routes, on, "left")
-    status = _status(F.col("_from_lat").isNotNull())
+    status = answer_status(F.col("_from_lat").isNotNull())
     ok = status == "ok"
     return j.select(
         *pairs.columns,

@@ -1,6 +1,6 @@
 """Plain SQL statements of what the routing reports return, for DuckDB checks."""
 
-from careroute.operators.accounts_sql import CURRENT_ACCOUNTS_CTE
+from careroute.operators.accounts_sql import CURRENT_ACCOUNTS_CTE, CURRENT_ROW_TIES
 
 # Usable responses (status 200, integer first-route numbers) and the latest one per leg.
 USABLE_ROUTES_CTE = """
@@ -176,3 +176,58 @@ capacity AS (SELECT id, max(max_weekly_sessions) AS max_weekly_sessions FROM cou
 SELECT councillor_id, week, requests, max_weekly_sessions, requests > max_weekly_sessions AS over_capacity
 FROM load LEFT JOIN capacity ON id = councillor_id
 """
+
+ANSWERS_WHEN_ASKED_SQL = "WITH " + USABLE_ROUTES_CTE + """,
+req AS (SELECT DISTINCT ON (request_id) * FROM pair_requests),
+ver AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT id AS account_id, try_cast(updated AS TIMESTAMPTZ) AS ts, address.region AS region,
+           address.location.lat AS lat, address.location.lng AS lng,
+           row_number() OVER (PARTITION BY id, try_cast(updated AS TIMESTAMPTZ) ORDER BY """ + CURRENT_ROW_TIES + """) AS rn
+    FROM accounts WHERE try_cast(updated AS TIMESTAMPTZ) IS NOT NULL) WHERE rn = 1),
+route AS (
+  SELECT from_lat, from_lng, to_lat, to_lng, fetched_at, arg_min(distance, response_id) AS distance,
+         arg_min(travel_time_s, response_id) AS travel_time_s
+  FROM usable GROUP BY ALL),
+who AS (
+  SELECT r.*, p.id AS p_id, p.user_id AS p_user, c.id AS c_id, c.user_id AS c_user
+  FROM req r LEFT JOIN patients p ON p.id = r.patient_id LEFT JOIN councillors c ON c.id = r.councillor_id),
+pa AS (SELECT w.*, v.account_id AS pa_id, v.lat AS p_lat, v.lng AS p_lng
+       FROM who w ASOF LEFT JOIN ver v ON w.p_user = v.account_id AND w.requested_at >= v.ts),
+ca AS (SELECT w.*, v.account_id AS ca_id, v.lat AS c_lat, v.lng AS c_lng, v.region AS councillor_region
+       FROM pa w ASOF LEFT JOIN ver v ON w.c_user = v.account_id AND w.requested_at >= v.ts),
+ans AS (
+  SELECT w.*, b.distance, b.travel_time_s,
+         CASE WHEN p_id IS NULL THEN 'unknown_patient'
+              WHEN c_id IS NULL THEN 'unknown_councillor'
+              WHEN pa_id IS NULL OR ca_id IS NULL THEN 'unknown_account'
+              WHEN p_lat IS NULL OR p_lng IS NULL OR c_lat IS NULL OR c_lng IS NULL THEN 'no_location'
+              WHEN b.distance IS NULL THEN 'no_route'
+              ELSE 'ok' END AS status
+  FROM ca w ASOF LEFT JOIN route b
+    ON w.p_lat = b.from_lat AND w.p_lng = b.from_lng AND w.c_lat = b.to_lat AND w.c_lng = b.to_lng
+   AND w.requested_at >= b.fetched_at)
+SELECT request_id, patient_id, councillor_id, CASE WHEN status = 'ok' THEN distance END AS distance,
+       CASE WHEN status = 'ok' THEN travel_time_s END AS travelTimeInSeconds, councillor_region, status
+FROM ans
+"""
+
+ROUTE_FETCH_FOR_REQUESTS_SQL = ANSWERED_CTE + """,
+needed AS (
+  SELECT patient_lat AS from_lat, patient_lng AS from_lng, councillor_lat AS to_lat, councillor_lng AS to_lng,
+         count(DISTINCT request_id) AS requests
+  FROM ans WHERE p_located AND c_located AND b_distance IS NULL GROUP BY ALL),
+reply AS (
+  SELECT DISTINCT ON (from_lat, from_lng, to_lat, to_lng) * REPLACE (CASE WHEN json_valid(body) THEN body END AS body)
+  FROM route_service ORDER BY reply_id),
+asked AS (
+  SELECT n.*, r.status_code, r.body,
+         coalesce(r.status_code = 200
+           AND json_type(r.body, '$.routes[0].summary.lengthInMeters') IN ('BIGINT', 'UBIGINT')
+           AND json_type(r.body, '$.routes[0].summary.travelTimeInSeconds') IN ('BIGINT', 'UBIGINT'), false) AS answerable
+  FROM needed n LEFT JOIN reply r USING (from_lat, from_lng, to_lat, to_lng))
+SELECT from_lat, from_lng, to_lat, to_lng, requests, status_code, answerable,
+       CASE WHEN answerable THEN CAST(json_extract(body, '$.routes[0].summary.lengthInMeters') AS BIGINT) END AS distance,
+       CASE WHEN answerable THEN CAST(json_extract(body, '$.routes[0].summary.travelTimeInSeconds') AS BIGINT) END AS travel_time_s
+FROM asked
+"""

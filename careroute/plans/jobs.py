@@ -115,6 +115,26 @@ def pair_routes(spark: SparkSession, base: str, root: str | None = None) -> Data
     return spark.read.schema(answers.schema).parquet(write_version(answers, root or new_work_dir(spark, "pair_routes")))
 
 
+def answers_when_asked(spark: SparkSession, base: str) -> DataFrame:
+    """The answer each request could get when it was made, by the accounts and routes of that time."""
+    from careroute.operators.history import answers_when_asked as op
+
+    return op(*_routing_inputs(spark, base))
+
+
+def route_fetch_for_requests(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Fetch every leg that requests need and no stored answer covers, and say which become answerable.
+
+    The replies come from the ``route_service`` table."""
+    from careroute.operators.route_fetch import fetch_for_requests, replies_of, requests_by_leg
+    from careroute.session import new_work_dir
+
+    reqs, patients, councillors, accounts, stored = _routing_inputs(spark, base)
+    ask = replies_of(read_table(spark, base, "route_service"))
+    root = root or new_work_dir(spark, "route_fetch_for_requests")
+    return fetch_for_requests(requests_by_leg(reqs, patients, councillors, accounts), stored, root, ask)
+
+
 def pair_route_responses(spark: SparkSession, base: str) -> DataFrame:
     return RT.pair_route_responses(RT.pair_routes(*_routing_inputs(spark, base)))
 

@@ -120,3 +120,18 @@ def test_every_located_role_row_has_a_document(spark, base):
     got = jobs.key_json_documents(spark, base).collect()
     assert len(got) == len(want)
     assert {(r["namespace"], r["id"]): (r["account_id"], json.loads(r["document"])) for r in got} == want
+
+
+def test_answered_legs_are_not_asked_for_again(spark, tmp_path):
+    root = str(tmp_path)
+
+    def run():
+        return {tuple(r[:4]): r for r in jobs.route_fetch_for_requests(spark, data_dir("sf0.001"), root).collect()}
+
+    first, second = run(), run()
+    answered = {leg for leg, r in first.items() if r["answerable"]}
+    assert answered and set(second) == set(first) - answered
+    total = spark.read.parquet(f"{root}/totals/v=00000001").first()["requests_answerable"]
+    assert total == sum(first[leg]["requests"] for leg in answered)
+    served = spark.read.parquet(f"{root}/served/v=00000001")
+    assert served.select("request_id").distinct().count() == sum(r["requests"] for r in first.values())
