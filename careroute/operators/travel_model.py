@@ -76,10 +76,12 @@ def split_by_label(featured: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def median_relative_error(predicted: DataFrame) -> DataFrame:
-    """Median of |predicted - label| / label over rows with a positive label."""
+    """Median of |predicted - label| / label over rows with a positive label.
+
+    Tasks pass on bounded summaries, so the median's rank may be off by 1 in 10,000."""
     rel = F.abs(F.col("predicted_travel_time_s") - F.col("travel_time_s")) / F.col("travel_time_s")
     return predicted.where(F.col("travel_time_s") > 0).agg(
-        F.percentile(rel, 0.5).alias("median_relative_error"), F.count(F.lit(1)).alias("legs")
+        F.percentile_approx(rel, 0.5, 10_000).alias("median_relative_error"), F.count(F.lit(1)).alias("legs")
     )
 
 
