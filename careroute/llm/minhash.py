@@ -69,30 +69,38 @@ def near_duplicates(
     alone, as do null ids (with a null component).  Repeated rows each get a row.
 
     Candidates share a MinHash band; with the defaults a pair at 0.8 is missed with a chance
-    of 3 in a million.  Equal sets count as one document.  In every bucket of candidates the
-    member with the most company speaks for it: the others are compared with it, not with each
-    other.  Buckets left with several components then choose further speakers, until a round
-    over all of them finds no link.
+    of 3 in a million.  Equal sets count as one document.  First every document is compared with
+    the member of its buckets that has the most company.  Where a bucket still holds several
+    components, its members speak in turn, eight times as many in every round, and are compared
+    with those of other components.  After the last round every pair of candidates is in one
+    component, was compared, or differs too much in size to be linked.
     """
     prepare(docs.sparkSession)
     bodies = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     measured = landed(measure(bodies, shingle_words, bands, rows), "minhash")
     filled = measured.where("n > 0 and id is not null")
     classes = filled.groupBy("n", "s1", "s2").agg(F.min("id").alias("rep"))
-    buckets = shared_buckets(measured.select("id", "bands").join(classes.select(F.col("rep").alias("id")), "id"))
+    buckets = shared_buckets(measured.select("id", "n", "bands").join(classes.select(F.col("rep").alias("id")), "id"))
     texts = landed(rows_among(bodies.where("text is not null"), "id", buckets.select("id")).dropDuplicates(["id"]), "minhash-texts")
 
     asked = first_speakers(buckets)
     links = tested = None
+    spoken, largest = 1, None
     while True:
         checked = landed(confirmed(asked, texts, shingle_words, similarity), "minhash-checked")
         tested = checked if tested is None else tested.unionByName(checked)
         new = checked.where("linked").select("a", "b")
-        if links is not None and new.isEmpty():
+        if links is None or not new.isEmpty():
+            links = components(new if links is None else links.unionByName(new))
+            links = landed(links.select(F.col("node").alias("a"), F.col("component").alias("b")), "minhash-components")
+        if largest is not None and spoken >= largest:
             break
-        links = components(new if links is None else links.unionByName(new))
-        links = landed(links.select(F.col("node").alias("a"), F.col("component").alias("b")), "minhash-components")
-        asked = next_speakers(buckets, links).join(tested.select("a", "b"), ["a", "b"], "left_anti")
+        unsettled = landed(divided(buckets, links), "minhash-unsettled")
+        largest = unsettled.agg(F.max("size")).first()[0]
+        if largest is None:
+            break
+        since, spoken = spoken if spoken > 1 else 0, 8 * spoken
+        asked = next_pairs(unsettled, since, spoken, similarity).join(tested.select("a", "b"), ["a", "b"], "left_anti")
 
     of_class = classes.join(links, classes["rep"] == links["a"], "left").select("n", "s1", "s2", F.coalesce("b", "rep").alias("component_id"))
     out = measured.drop("bands").join(of_class, ["n", "s1", "s2"], "left")
@@ -104,15 +112,15 @@ def near_duplicates(
 
 
 def shared_buckets(banded: DataFrame) -> DataFrame:
-    """Members (key, id, voice) of all buckets with two or more; ``voice`` orders the speakers.
+    """Members (key, id, n, voice) of all buckets with two or more; ``voice`` orders the speakers.
 
     A document near the middle of its copies agrees with most of them, so it has most company.
     """
-    members = landed(banded.select("id", F.explode("bands").alias("key")).distinct(), "minhash-buckets")
+    members = landed(banded.select("id", "n", F.explode("bands").alias("key")).distinct(), "minhash-buckets")
     company = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = landed(members.join(company, "key"), "minhash-shared")
     voice = shared.groupBy("id").agg(F.struct(F.sum("size").alias("company"), (-F.first("id")).alias("minus_id")).alias("voice"))
-    return landed(shared.select("key", "id").join(voice, "id"), "minhash-voices")
+    return landed(shared.select("key", "id", "n").join(voice, "id"), "minhash-voices")
 
 
 def pairs_of(member: str, speaker: str) -> list:
@@ -127,17 +135,34 @@ def first_speakers(buckets: DataFrame) -> DataFrame:
     return best.select(*pairs_of("id", "speaker")).where("a > b").distinct()
 
 
-def next_speakers(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """In buckets with several components: every document with the strongest speaker of another."""
-    placed = buckets.join(links.select(F.col("a").alias("id"), F.col("b").alias("component")), "id", "left")
+def divided(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """Members (key, id, n, component, size, turn) of buckets with several components.
+
+    ``turn`` is each member's place in a random order, from 0 to below the bucket's ``size``.
+    """
+    placed = buckets.select("key", "id", "n").join(links.select(F.col("a").alias("id"), F.col("b").alias("component")), "id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "id"))
-    parts = placed.groupBy("key", "component").agg(F.max("voice").alias("voice"))
-    first = parts.groupBy("key").agg(F.max(F.struct("voice", "component")).alias("first"))
-    others = parts.join(first, "key").where(F.col("component") != F.col("first.component"))
-    second = others.groupBy("key").agg(F.max("voice").alias("second"), F.first("first").alias("first"))
-    speaker = F.when(F.col("component") == F.col("first.component"), F.col("second")).otherwise(F.col("first.voice"))
-    asked = placed.join(second, "key").select("id", speaker.alias("speaker"))
-    return asked.select(*pairs_of("id", "speaker")).distinct()
+    parts = placed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    several = parts.where("low < high").select("key", "size")
+    return placed.join(several, "key").withColumn("turn", F.pmod(F.xxhash64("id"), F.lit(1 << 31)) / (1 << 31) * F.col("size"))
+
+
+def next_pairs(unsettled: DataFrame, since: int, until: int, similarity: float, block: int = 4096) -> DataFrame:
+    """Members whose turn is from ``since`` to below ``until``, with all of other components that follow.
+
+    Large buckets are dealt into blocks of about ``block`` members.  Sets whose sizes rule
+    out the ``similarity`` make no pair.
+    """
+    blocks = F.floor(F.col("size") / block) + 1
+    members = unsettled.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), blocks))
+    speakers = unsettled.where((F.col("turn") >= since) & (F.col("turn") < until)).select(
+        "key", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), F.struct("id", "n", "component", "turn").alias("speaker")
+    )
+    alike = F.least("n", "speaker.n") >= similarity * F.greatest("n", "speaker.n") - 1e-9
+    met = members.join(speakers, ["key", "block"]).where(
+        (F.col("component") != F.col("speaker.component")) & (F.col("turn") >= F.col("speaker.turn")) & alike
+    )
+    return met.select(F.greatest("id", "speaker.id").alias("a"), F.least("id", "speaker.id").alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:

@@ -59,6 +59,27 @@ def test_near_duplicates_match_brute_force(spark, texts):
     }
 
 
+def test_near_duplicates_find_every_link_of_a_loose_group(spark):
+    """Made-up copies of one text, most pairs of which are just too different to be linked."""
+    rng = np.random.default_rng(11)
+    base, docs, sets = [f"w{k}" for k in range(200)], [], []
+    for i in range(250):
+        copy = list(base)
+        for k in rng.choice(200, rng.integers(6, 9), replace=False):
+            copy[k] = f"x{i}-{k}"
+        docs.append((i, " ".join(copy)))
+        sets.append(set(zip(copy, copy[1:])))
+    group = list(range(250))
+    for i in range(250):
+        for j in range(i):
+            if group[i] != group[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < 200
+    got = near_duplicates(frame(spark, docs), shingle_words=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group))
+
+
 def test_repeats_match_brute_force(spark, texts):
     seen, want = set(), {}
     for i, t in texts:
