@@ -109,7 +109,7 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, str]], set[str]]:
 
 
 def main_text(page: str | None, window: int = 3, share: float = 0.1) -> str:
-    """The text between surge and dive points, one block a line; empty if there is none.
+    """The text between surge and dive points, with an empty line between blocks; empty if there is none.
 
     ``window`` is the number of lines summed.  A stretch of text counts as article if its
     largest sum reaches ``share`` of the page's largest.  A page that names its article with
@@ -132,7 +132,7 @@ def main_text(page: str | None, window: int = 3, share: float = 0.1) -> str:
         if max(sums[k:dive]) >= least:
             kept += [lines[j][0] for j in range(k, dive) if length[j]]
         k = dive
-    return "\n".join(kept)
+    return "\n\n".join(kept)
 
 
 def extract_text(pages: DataFrame, source: str = "html", out: str = "text") -> DataFrame:

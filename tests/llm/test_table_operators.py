@@ -72,8 +72,8 @@ def test_main_text_leaves_page_furniture_out():
         part.<p class="has-sidebar">Sh.</p><aside>More news</aside><form><label>Mail</label></form>
       <p>Last <b>part</b>.</p></article><section id="comments"><p>Nice article, thank you all so much!</p></section>
       <footer>&copy; us</footer>"""  # a made-up page
-    assert main_text(page) == "Fish & chips\nFirst part.\nSh.\nLast part."
-    assert main_text("<p>" + "long text " * 20 + "</p><p>end</p>").endswith("text\nend")
+    assert main_text(page) == "Fish & chips\n\nFirst part.\n\nSh.\n\nLast part."
+    assert main_text("<p>" + "long text " * 20 + "</p><p>end</p>").endswith("text\n\nend")
     assert [main_text(t) for t in (None, "", "<nav>menu</nav>", "a<br>b", "<p x='1>y</p>")][:4] == ["", "", "", "a b"]
 
 
