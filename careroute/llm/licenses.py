@@ -94,6 +94,22 @@ ORDINARY = (
 )
 #: Every template holds one of these, so a paragraph without any can't match one.
 STEMS = ("licen", "copyright", "permission", "redistribut", "public domain", "rights reserved")
+#: Licence titles, which count where they are a whole line.
+TITLES = {
+    "MIT": r"(the )?mit license( \(mit\))?",
+    "Apache": r"(the )?apache license(,? version 2(\.0)?| 2\.0)?",
+    "GPL": r"(the )?gnu general public license(,? v(ersion )?\d(\.\d)?)?",
+    "LGPL": r"(the )?gnu (lesser|library) general public license(,? v(ersion )?\d(\.\d)?)?",
+    "AGPL": r"(the )?gnu affero general public license(,? v(ersion )?\d(\.\d)?)?",
+    "BSD": r"(the )?((new|modified|simplified|[234]-clause) )?bsd ([234]-clause )?license",
+    "MPL": r"(the )?mozilla public license(,? version \d\.\d| \d\.\d)?",
+}
+#: Beginnings of SPDX identifiers; the first that fits names the family.
+SPDX = {
+    "mit": "MIT", "apache-": "Apache", "gpl-": "GPL", "lgpl-": "LGPL", "agpl-": "AGPL", "bsd-": "BSD", "mpl-": "MPL",
+    "cc-by-nc": "CC-BY-NC", "cc-by-sa": "CC-BY-SA", "cc-by-": "CC-BY", "cc0-": "CC0",
+}
+SPDX_TAG = re.compile(r"spdx-license-identifier:\s*(.*)")
 TOKEN = re.compile(r"[a-z]+|\d+")
 UNKNOWN = "unknown"
 
@@ -134,6 +150,7 @@ class LicenceModel:
         return self.families[k], float(p[k]), likeness
 
 
+LONGEST = max(len(TOKEN.findall(t.lower())) for texts in TEMPLATES.values() for t in texts)
 TEMPLATE_PAIRS = {f: [set(zip(terms(t), terms(t)[1:])) for t in texts] for f, texts in TEMPLATES.items()}
 
 
@@ -186,8 +203,8 @@ def train(seed: int = 7, copies: int = 24, steps: int = 400, false_alarms: float
 def find_licences(docs: DataFrame, min_likeness: float = 0.6, text: str = "text") -> DataFrame:
     """Add ``licences`` and ``notices`` to every document.
 
-    ``notices`` lists each paragraph that states a licence: its number from 0, family,
-    probability and template likeness.  ``licences`` lists the families, without repeats.  Both are
+    ``notices`` lists each line that states a licence, or starts a notice wrapped over several:
+    its number from 0, family, probability and template likeness.  ``licences`` lists the families, without repeats.  Both are
     empty for null and empty texts and where nothing is found.  Columns of those names are replaced.
     """
     prepare(docs.sparkSession)
@@ -201,14 +218,50 @@ def find_licences(docs: DataFrame, min_likeness: float = 0.6, text: str = "text"
     return found.withColumn("licences", F.array_sort(F.array_distinct(F.col("notices.family"))))
 
 
+def stated(line: str) -> list[str]:
+    """Families that a lower-case line names outright: by an SPDX tag, a title or reserved rights."""
+    if tag := SPDX_TAG.search(line):
+        names = re.findall(r"[a-z0-9.+-]+", tag[1])
+        return list(dict.fromkeys(f for n in names for f in [next((f for s, f in SPDX.items() if n.startswith(s)), None)] if f))
+    if "all rights reserved" in line:
+        return ["Proprietary"]
+    title = line.strip(" \t\r#*=-_.:")
+    return [f for f, pattern in TITLES.items() if re.fullmatch(pattern, title)]
+
+
 def paragraph_notices(text: str | None, model: LicenceModel, min_likeness: float) -> list[dict]:
+    """Notices on single lines, then those wrapped over lines without an empty one between."""
     lowered = (text or "").lower()
     if not any(s in lowered for s in STEMS):
         return []
-    out = []
-    for k, paragraph in enumerate(lowered.split("\n")):
+    out, lines = [], lowered.split("\n")
+
+    def judge(k: int, paragraph: str) -> dict | None:
         if any(s in paragraph for s in STEMS):
             family, probability, likeness = model.family(paragraph)
             if likeness >= min_likeness:
-                out.append({"paragraph": k, "family": family, "probability": probability, "likeness": likeness})
-    return out
+                return {"paragraph": k, "family": family, "probability": probability, "likeness": likeness}
+        return None
+
+    for k, line in enumerate(lines):
+        notice = judge(k, line)
+        out += [notice] if notice else []
+        for family in stated(line) if any(s in line for s in STEMS) else []:
+            if not notice or notice["family"] != family:
+                out.append({"paragraph": k, "family": family, "probability": 1.0, "likeness": 1.0})
+    taken = {(n["paragraph"], n["family"]) for n in out}
+    wrapped = []
+    for k, line in enumerate(lines):
+        # No template is longer than LONGEST words, so one that starts here ends within as many.
+        words, end = terms(line)[-LONGEST:], k + 1
+        room = len(words) + LONGEST
+        while words and end < len(lines) and lines[end].strip() and len(words) < room:
+            words, end = words + terms(lines[end])[:LONGEST], end + 1
+            if notice := judge(k, " ".join(words)):
+                wrapped.append((notice, range(k, end)))
+    for notice, span in sorted(wrapped, key=lambda w: (-w[0]["likeness"], len(w[1]), w[0]["paragraph"])):
+        places = {(k, notice["family"]) for k in span}
+        if taken.isdisjoint(places):
+            taken |= places
+            out.append(notice)
+    return sorted(out, key=lambda n: n["paragraph"])

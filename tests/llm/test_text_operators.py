@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careroute.llm.decontamination import find_leaks
-from careroute.llm.licenses import find_licences
+from careroute.llm.licenses import find_licences, paragraph_notices, train
 from careroute.llm.minhash import near_duplicates
 from careroute.llm.quality import score_quality
 from careroute.llm.substrings import remove_repeats
@@ -115,6 +115,19 @@ def test_licences_by_paragraph(spark):
     assert got == {1: ["MIT"], 2: ["Apache"], 3: ["GPL"], 4: ["CC-BY-NC"], 5: [], 6: [], 7: [], 8: []}
 
 
+@pytest.mark.parametrize(("text", "want"), [
+    ("Text.\nAll rights reserved.\nMore", [(1, "Proprietary")]),
+    ("MIT License\n\nSome text", [(0, "MIT")]),
+    ("// SPDX-License-Identifier: MIT OR Apache-2.0", [(0, "MIT"), (0, "Apache")]),
+    ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+     "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.", [(0, "GPL")]),
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:", [(0, "BSD")]),
+    ("They read the MIT License\nin class and had no questions.", []),
+])
+def test_short_and_wrapped_notices(text, want):
+    assert [(n["paragraph"], n["family"]) for n in paragraph_notices(text, train(), 0.6)] == want
+
+
 def test_quality_on_documents_kept_out(spark):
     folder = data_dir("sf0.01")
     labels = read_table(spark, folder, "labels")
