@@ -47,6 +47,23 @@ INLINE = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 WHOLE = {"html", "body", "main"}
+#: Elements whose start ends an open paragraph.
+BLOCKS = {
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset",
+    "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main",
+    "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul",
+}
+CELLS = {"td", "th", "caption"}
+TABLE_PARTS = CELLS | {"tr", "thead", "tbody", "tfoot", "table"}
+#: By element: the open ones that its start ends, and those beyond which it ends none.
+SIBLINGS = {
+    "li": ({"li"}, {"ul", "ol", "menu", "dir", "table"} | CELLS),
+    "dd": ({"dd", "dt"}, {"dl", "table"} | CELLS),
+    "dt": ({"dd", "dt"}, {"dl", "table"} | CELLS),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "tr": ({"tr"}, {"thead", "tbody", "tfoot", "table"}),
+}
 
 
 def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
@@ -62,19 +79,44 @@ def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def left_open(opened: list[str], name: str, closing: bool) -> int:
+    """How many of the ``opened`` elements stay open at a tag, as end tags may be left out."""
+    if closing:
+        if name in INLINE:
+            ends, limits = {name}, BLOCKS | TABLE_PARTS
+        else:
+            ends, limits = {name}, {"table"} if name in TABLE_PARTS else CELLS | {"table"}
+            limits = limits | ({"ul", "ol"} if name == "li" else BLOCKS if name == "p" else set())
+    elif name in SIBLINGS:
+        ends, limits = SIBLINGS[name]
+    elif name in BLOCKS:
+        ends, limits = {"p"}, BLOCKS | TABLE_PARTS | {"button"}
+    else:
+        return len(opened)
+    for k in range(len(opened) - 1, -1, -1):
+        if opened[k] in ends:
+            return k
+        if opened[k] in limits:
+            break
+    if not closing and name in SIBLINGS and name in BLOCKS and opened and opened[-1] == "p":
+        return len(opened) - 1
+    return len(opened)
+
+
 def page_lines(page: str) -> tuple[list[tuple[str, bool, str]], set[str]]:
     """Lines of a page as (text, is furniture, "main", "article" or ""), and the containers seen."""
     lines: list[tuple[str, bool, str]] = []
     parts: list[str] = []
     inside = {"main": 0, "article": 0}
     seen: set[str] = set()
-    skipped, depth, at = "", 0, 0
+    opened: list[str] = []
+    skipped, at = -1, 0  # the place in ``opened`` of the furniture around, if any
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, bool(skipped), "main" if inside["main"] else "article" if inside["article"] else ""))
+            lines.append((text, skipped >= 0, "main" if inside["main"] else "article" if inside["article"] else ""))
 
     while m := TOKEN.search(page, at):
         parts.append(page[at : m.start()])
@@ -90,19 +132,22 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, str]], set[str]]:
         if name == "br":
             parts.append(" ")
             continue
-        furniture = not closing and not skipped and name not in VOID and is_furniture(name, attributes, inside["article"] > 0)
-        if name in INLINE and not furniture and name != skipped:
-            continue
-        end_line()
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
-        elif furniture:
-            skipped, depth = name, 1
-        elif name in inside:
+        keep = left_open(opened, name, closing)
+        ended = 0 <= keep <= skipped
+        own_end = closing and keep == skipped and opened[keep] == name
+        furniture = not closing and (skipped < 0 or ended) and name not in VOID and is_furniture(name, attributes, inside["article"] > 0)
+        if name not in INLINE or furniture or ended:
+            end_line()
+        del opened[keep:]
+        if ended:
+            skipped = -1
+        if furniture:
+            skipped = len(opened)
+        elif skipped < 0 and name in inside and not own_end:
             seen.add(name)
             inside[name] = max(0, inside[name] + (-1 if closing else 1))
+        if not closing and name not in VOID and (name not in INLINE or skipped >= 0 and (furniture or name == opened[skipped])):
+            opened.append(name)
     parts.append(page[at:])
     end_line()
     return lines, seen

@@ -77,6 +77,20 @@ def test_main_text_leaves_page_furniture_out():
     assert [main_text(t) for t in (None, "", "<nav>menu</nav>", "a<br>b", "<p x='1>y</p>")][:4] == ["", "", "", "a b"]
 
 
+@pytest.mark.parametrize(("page", "want"), [
+    ('<p class="ad">Buy now<p>Article<p>More', "Article\n\nMore"),
+    ('<ul><li class="nav-item">Home<ul><li>Sub</ul>Also<li class="nav-item">About</ul><p>Article', "Article"),
+    ('<div><p class="ad">Buy now</div>Article', "Article"),
+    ('<table><tr class="ad"><td>Buy<td>now<tr><td class="promo">Cheap<td>Article</table>End', "Article\n\nEnd"),
+    ('<dl><dt class="ad">Buy<dd>Article</dl>End', "Article\n\nEnd"),
+    ('<span class="ad">Buy <span>it</span> now</span>Article', "Article"),
+    ('<article>Text<p class="ad">Buy</article><p>Outside', "Text"),
+])
+def test_furniture_ends_where_its_end_tag_is_left_out(page, want):
+    """Made-up pages."""
+    assert main_text(page) == want
+
+
 def test_url_rules(spark):
     urls = {
         "http://a.NET/x": ("a.net", "/x", "net/", "block"), "https://www.example.net/en/1?q": ("www.example.net", "/en/1", "example.net/en/", "allow"),
