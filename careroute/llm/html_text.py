@@ -1,8 +1,8 @@
-"""Main text of web pages by line-block distribution.
+"""Main text of web pages.
 
 Markup is stripped into lines, one per block element.  Lines in menus, footers, adverts and
-the like count as empty.  The text lengths over a sliding window of lines then rise where the
-article begins (surge) and fall to nothing where it ends (dive); the text between is kept.
+the like count as empty.  The article begins where text lengths first rise from nothing (surge)
+and ends where they fall to nothing for good (dive); all text between is kept, short lines too.
 """
 
 from __future__ import annotations
@@ -153,31 +153,15 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, str]], set[str]]:
     return lines, seen
 
 
-def main_text(page: str | None, window: int = 3, share: float = 0.1) -> str:
-    """The text between surge and dive points, with an empty line between blocks; empty if there is none.
+def main_text(page: str | None) -> str:
+    """The text from the surge to the dive, with an empty line between blocks; empty if there is none.
 
-    ``window`` is the number of lines summed.  A stretch of text counts as article if its
-    largest sum reaches ``share`` of the page's largest.  A page that names its article with
-    ``main`` or ``article`` elements has no text outside them, and any stretch inside counts.
+    A page that names its article with ``main`` or ``article`` elements has no text outside them.
     """
     lines, seen = page_lines(page or "")
     whole = "main" if "main" in seen and any(place == "main" and not f for _, f, place in lines) else "article"
     stated = whole in seen and any(place == whole and not f for _, f, place in lines)
-    length = [0 if furniture or stated and place != whole else len(text) for text, furniture, place in lines]
-    sums = [sum(length[k : k + window]) for k in range(len(length))]
-    least = 0 if stated else share * max(sums, default=0)
-    kept, k = [], 0
-    while k < len(sums):
-        if not sums[k]:
-            k += 1
-            continue
-        dive = k
-        while dive < len(sums) and sums[dive]:
-            dive += 1
-        if max(sums[k:dive]) >= least:
-            kept += [lines[j][0] for j in range(k, dive) if length[j]]
-        k = dive
-    return "\n\n".join(kept)
+    return "\n\n".join(text for text, furniture, place in lines if not furniture and (place == whole or not stated))
 
 
 def extract_text(pages: DataFrame, source: str = "html", out: str = "text") -> DataFrame:

@@ -91,6 +91,13 @@ def test_furniture_ends_where_its_end_tag_is_left_out(page, want):
     assert main_text(page) == want
 
 
+def test_short_lines_beside_furniture_are_kept():
+    """A made-up page without main or article elements."""
+    long, three = "word " * 299 + "word", "<li>a<li>b<li>c"
+    page = f"<h1>Title</h1><ul class='share'>{three}</ul><p>{long}<p>{long}<p>{long}<ul class='ad'>{three}</ul><p>The end."
+    assert main_text(page) == "\n\n".join(["Title", long, long, long, "The end."])
+
+
 def test_url_rules(spark):
     urls = {
         "http://a.NET/x": ("a.net", "/x", "net/", "block"), "https://www.example.net/en/1?q": ("www.example.net", "/en/1", "example.net/en/", "allow"),
