@@ -20,13 +20,16 @@ from careroute.llm.common import fresh, landed, n_words, prepare
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, reserve: int = 8192) -> np.ndarray:
     """How many documents of each length to take so that their words come closest below ``budget``.
 
-    An even share of every length is taken first, then the longest that fit, leaving about
-    ``reserve`` words.  The dynamic programme keeps reachable sums as bits of one integer.
+    An even share of every length is taken first; what rounding leaves of a document is carried
+    on to the next length, so rare lengths keep their share.  About ``reserve`` words are left.  The dynamic programme keeps reachable sums as bits of one integer.
     """
     words = int((lengths * counts).sum())
     if words <= budget:
         return counts.copy()
-    taken = (counts * (max(0, budget - reserve) / words)).astype(np.int64)
+    by_length = np.argsort(lengths, kind="stable")
+    upto = np.floor(np.cumsum(counts[by_length]) * (max(0, budget - reserve) / words) + 0.5).astype(np.int64)
+    taken = np.zeros_like(counts)
+    taken[by_length] = np.diff(upto, prepend=0)
     left = budget - int((lengths * taken).sum())
     while left < 0:  # rounding of very large shares
         k = int(np.argmax(taken * lengths))

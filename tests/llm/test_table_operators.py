@@ -32,6 +32,13 @@ def test_budget_is_met_exactly_where_it_can_be():
     assert fit_budget(np.array([10]), np.array([3]), 99).tolist() == [3]
 
 
+def test_rare_lengths_keep_their_share():
+    lengths = np.arange(100, 1100)
+    taken = fit_budget(lengths, np.ones(1000, np.int64), int(lengths.sum()) // 2)
+    assert (taken * lengths).sum() == int(lengths.sum()) // 2
+    assert all(0.4 < part.mean() < 0.6 for part in np.split(taken, 5))
+
+
 def test_mix_meets_its_targets(docs):
     mixed = mix_sources(docs)
     assert mixed.count() == docs.count() and mixed.where("repeats not between 0 and 3").isEmpty()
