@@ -40,7 +40,11 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, reserve: in
         more = max(0, min(int(counts[k] - taken[k]), (left - reserve) // int(lengths[k])))
         taken[k] += more
         left -= more * int(lengths[k])
-    if left > 4 * reserve:  # nothing but very long documents is left
+    if left > 4 * reserve:  # what is left is longer than left - reserve, so only one more can fit
+        for k in order:
+            if taken[k] < counts[k] and lengths[k] <= left:
+                taken[k] += 1
+                break
         return taken
     reach, steps, mask = 1, [], (1 << (left + 1)) - 1
     for k in order:

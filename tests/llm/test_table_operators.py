@@ -30,6 +30,7 @@ def test_budget_is_met_exactly_where_it_can_be():
     assert (taken * [7, 11, 13]).sum() == 1001 and taken.max() <= 50
     assert fit_budget(np.array([10]), np.array([3]), 25).tolist() == [2]
     assert fit_budget(np.array([10]), np.array([3]), 99).tolist() == [3]
+    assert fit_budget(np.array([40_000, 60_000]), np.array([1, 1]), 40_000).tolist() == [1, 0]
 
 
 def test_rare_lengths_keep_their_share():
