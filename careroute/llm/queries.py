@@ -62,12 +62,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def finite_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
+    """Rows whose components are all finite numbers, with ``vector``: each times ``scale``, rounded down."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    integers = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
+    return embeddings.where(F.coalesce(finite, F.lit(False))).withColumn("vector", integers)
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors with the largest inner product for every hundredth vector."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    vectors = read_table(spark, folder, "embeddings").where(F.coalesce(finite, F.lit(False)))
-    integers = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("long"))
-    return top_k(vectors.withColumn("vector", integers), F.col("vec_id") % 100 == 0, k=10)
+    vectors = finite_vectors(read_table(spark, folder, "embeddings"), scale=1024)
+    return top_k(vectors, F.col("vec_id") % 100 == 0, k=10)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
