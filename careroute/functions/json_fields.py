@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 def parse(text: Column) -> Column:
     """Parse JSON text into a VARIANT; null for text that is not one JSON value.
 
-    The parser stops after the first value, so the text is read as the only member of an
-    array: anything that follows the value makes the array invalid or longer."""
-    members = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(members, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(members, "$[0]", "variant"))
+    The parser ignores what follows a value, so the text is read as the first member of an array
+    whose last is the text's length: anything after the value breaks the array or moves the
+    length.  The array is named once, so it is parsed once."""
+    length = F.length(text)
+    members = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), length, F.lit("]"))))
+    whole = F.filter(members, lambda m: F.try_variant_get(m, "$[1]", "int") == length)
+    return F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
 
 
 def kind(v: Column, path: str) -> Column:

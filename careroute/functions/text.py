@@ -32,11 +32,3 @@ def with_region_key(df: DataFrame, source: str, out: str = "region_key") -> Data
     spellings = df.select(F.col(source).alias("_region_text")).where(F.col("_region_text").isNotNull()).distinct()
     keys = spellings.withColumn(out, _nfc_lower(F.col("_region_text")))
     return df.join(keys, df[source].eqNullSafe(keys["_region_text"]), "left").drop("_region_text")
-
-
-def region_key_of_values(df: DataFrame, source: str, out: str = "region_key") -> DataFrame:
-    """Add ``out`` to a DataFrame that is already small (one row per distinct spelling)."""
-    from careroute.session import ship_package
-
-    ship_package(df.sparkSession)
-    return df.withColumn(out, _nfc_lower(F.col(source)))

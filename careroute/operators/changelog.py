@@ -8,7 +8,7 @@ not pin one task; list positions use the skew-safe ``positions``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careroute.functions.ordering import positions
@@ -58,16 +58,23 @@ def kv_lists(log: DataFrame) -> DataFrame:
 
 
 def kv_list_range(log: DataFrame, start: int = -3, stop: int = -1) -> DataFrame:
-    """LRANGE key start stop for every live list, inclusive, negatives from the end."""
-    items = kv_lists(log)
-    lengths = items.groupBy("key").agg(F.count(F.lit(1)).alias("_len"))
-    ln = F.col("_len")
-    lo = F.lit(start) if start >= 0 else ln + F.lit(start)
-    hi = F.lit(stop) if stop >= 0 else ln + F.lit(stop)
-    lo = F.greatest(lo, F.lit(0))
-    hi = F.least(hi, ln - 1)
-    j = items.join(lengths, "key")
-    return j.where((F.col("pos") >= lo) & (F.col("pos") <= hi)).select("key", "pos", "value")
+    """LRANGE key start stop for every live list, inclusive, negatives from the end.
+
+    If both ends count from the same side, only that many items per list and task are shuffled."""
+    if (start < 0) != (stop < 0):
+        items = kv_lists(log)
+        length = items.groupBy("key").agg(F.count(F.lit(1)).alias("_len"))
+        low, high = ((F.lit(n) if n >= 0 else F.col("_len") + n) for n in (start, stop))
+        return items.join(length, "key").where((F.col("pos") >= low) & (F.col("pos") <= high)).select("key", "pos", "value")
+    pushes = live_history(log.select("seq", "op", "key", "value")).where(F.col("op") == "RPUSH")
+    from_end = start < 0
+    order = Window.partitionBy("key").orderBy(F.desc("seq") if from_end else "seq")
+    near, far = (-stop, -start) if from_end else (start + 1, stop + 1)
+    found = pushes.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= far).where(F.col("_rank") >= near)
+    if not from_end:
+        return found.select("key", (F.col("_rank") - 1).alias("pos"), "value")
+    length = pushes.groupBy("key").agg(F.count(F.lit(1)).alias("_len"))
+    return found.join(length, "key").select("key", (F.col("_len") - F.col("_rank")).cast("int").alias("pos"), "value")
 
 
 def key_kind(key) -> "F.Column":
@@ -118,7 +125,5 @@ def kv_top_keys(log: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` keys with most commands (ties by key), ranked from 1; a top-k, not a sort."""
     counts = log.groupBy("key").agg(F.count(F.lit(1)).alias("commands"))
     top = counts.orderBy(F.col("commands").desc(), F.col("key").asc()).limit(n)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("commands").desc(), F.col("key").asc())
     return top.select(F.row_number().over(w).alias("rank"), "key", "commands")

@@ -321,15 +321,29 @@ def rows_to_json(spark: SparkSession, base: str) -> DataFrame:
     return documents(patients, "patient").unionByName(documents(councillors, "councillor"))
 
 
-def publish_change_set(spark: SparkSession, base: str) -> DataFrame:
-    from careroute.operators.documents import COUNCILLOR_HASH, PATIENT_HASH, change_set, location_documents
+def _all_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The documents of both location hashes, with their namespace."""
+    from careroute.operators.documents import COUNCILLOR_HASH, PATIENT_HASH, location_documents
 
-    accounts, patients, councillors, state = _t(spark, base, "accounts", "patients", "councillors", "hash_state")
+    accounts, patients, councillors = _t(spark, base, "accounts", "patients", "councillors")
     new = location_documents(patients, accounts).select(F.lit(PATIENT_HASH).alias("namespace"), "field", "value")
-    new = new.unionByName(
+    return new.unionByName(
         location_documents(councillors, accounts).select(F.lit(COUNCILLOR_HASH).alias("namespace"), "field", "value")
     )
-    return change_set(new, state)
+
+
+def publish_change_set(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.operators.documents import change_set
+
+    return change_set(_all_documents(spark, base), read_table(spark, base, "hash_state"))
+
+
+def sync_external_store(spark: SparkSession, base: str, connect) -> DataFrame:
+    """Send new and changed location documents to the store that ``connect`` opens a client for;
+    returns the documents that were sent (see ``sinks.external_store``)."""
+    from careroute.sinks.external_store import sync_documents
+
+    return sync_documents(_all_documents(spark, base), connect)
 
 
 def snapshot_councillor_locations(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -345,9 +359,9 @@ def snapshot_councillor_locations(spark: SparkSession, base: str, root: str | No
 
 def merge_account_snapshots(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Apply the account snapshots batch by batch (one batch per calendar quarter of
-    ``created``) to a written current-accounts table, each merge a new version."""
+    ``created``) to a written current-accounts table; each merge writes the accounts of its batch."""
     from careroute.session import new_work_dir
-    from careroute.sinks.versioned import read_latest, write_version
+    from careroute.sinks.keyed_table import read_keyed, write_changes
 
     accounts = read_table(spark, base, "accounts")
     rows = A.snapshot_rows(accounts, F.date_trunc("quarter", A.instant("created")).alias("_batch"))
@@ -355,8 +369,10 @@ def merge_account_snapshots(spark: SparkSession, base: str, root: str | None = N
     keys = [r[0] for r in rows.select("_batch").distinct().orderBy("_batch").collect()]
     for key in keys:
         batch = rows.where(F.col("_batch").eqNullSafe(F.lit(key))).drop("_batch")
-        write_version(A.merge_snapshots(read_latest(spark, root), batch), root)
-    return read_latest(spark, root).select(*A.MERGED_COLUMNS)
+        current = read_keyed(spark, root, ["id"])
+        known = None if current is None else current.join(batch.select("id").distinct(), "id", "left_semi")
+        write_changes(A.merge_snapshots(known, batch), root, ["id"])
+    return read_keyed(spark, root, ["id"]).select(*A.MERGED_COLUMNS)
 
 
 # Landing raw records
@@ -387,15 +403,32 @@ def parse_accounts_strict(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(landed.schema).parquet(root).where("outcome = 'valid'").select(*REC.STRICT_COLUMNS)
 
 
+def ingest_all_or_nothing(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Load landed accounts under the strict schema only if all of them meet it; returns how many
+    records break which requirement (no rows if the accounts were loaded)."""
+    from careroute.session import new_work_dir
+    from careroute.sources.strict_load import SchemaMismatch, load_all_or_nothing
+
+    counts = []
+    try:
+        load_all_or_nothing(read_table(spark, base, "account_records"), root or new_work_dir(spark, "accounts_all_or_nothing"))
+    except SchemaMismatch as stopped:
+        counts = stopped.counts
+    return spark.createDataFrame(counts, "path string, problem string, records long, first_landing_id long")
+
+
 def role_accounts_aliased(spark: SparkSession, base: str) -> DataFrame:
     """Landed patients and councillors with the coordinates of landed accounts, whose ids are text."""
+    from careroute.session import materialized
     from careroute.sources import records as REC
 
+    # Written before anything filters them: a filter would repeat the parse for each of its checks.
     records = read_table(spark, base, "account_records")
-    valid = REC.land_strict_accounts(records).where("outcome = 'valid'").select("collection", *REC.STRICT_COLUMNS)
+    typed = materialized(REC.land_strict_accounts(records), "strict_accounts")
+    valid = typed.where("outcome = 'valid'").select("collection", *REC.STRICT_COLUMNS)
     accounts = REC.latest_landings(valid, records, R.decimal_id("id"))
     points = accounts.select(F.col("id").alias("account_id"), "region", F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
-    roles = REC.latest_landings(REC.role_summary(REC.validate_roles(records)), records, F.col("id"))
+    roles = REC.latest_landings(REC.role_summary(REC.validate_roles(records).checkpoint()), records, F.col("id"))
 
     def joined(role: str) -> DataFrame:
         found = R.role_accounts_aliased(points, roles.where(F.col("collection") == role), role)
@@ -415,8 +448,9 @@ def infer_role_schema(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_role_records(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Write one typed table per role collection (every field any record carries) and a
-    quarantine; return the common role columns of the valid rows."""
+    quarantine; return the common role columns of the valid rows.  Each run writes new versions."""
     from careroute.session import new_work_dir
+    from careroute.sinks.versioned import write_version
     from careroute.sources import records as REC
 
     root = root or new_work_dir(spark, "role_ingest")
@@ -426,10 +460,8 @@ def ingest_role_records(spark: SparkSession, base: str, root: str | None = None)
     for coll in REC.ROLE_COLLECTIONS:
         schema = [(r["field"], r["spark_type"]) for r in fields if r["collection"] == coll]
         if schema:
-            REC.typed_role_table(validated, coll, schema).write.parquet(f"{root}/{coll}")
-    validated.where(F.col("reason").isNotNull()).select("landing_id", "collection", "reason").write.parquet(
-        f"{root}/quarantine"
-    )
+            write_version(REC.typed_role_table(validated, coll, schema), f"{root}/{coll}")
+    write_version(REC.quarantine(validated), f"{root}/quarantine")
     return REC.role_summary(validated)
 
 

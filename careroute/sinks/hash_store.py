@@ -1,9 +1,8 @@
-"""A keyed store of hashes (namespace -> field -> JSON document) kept as versioned tables.
+"""A keyed store of hashes (namespace -> field -> JSON document) kept as tables.
 
-Each namespace is its own versioned table under ``root``, so publishing one hash rewrites
-only that namespace.  An upsert keeps every earlier field that is not published again,
-replaces the others, and keeps the earlier row untouched when its document is equal as
-parsed JSON, so publishing the same batch twice changes nothing.
+Each namespace is a keyed table of its own under ``root``.  Publishing keeps every earlier field
+that is not published again and writes only documents that are new or differ as parsed JSON,
+so publishing the same batch twice changes nothing.
 """
 
 from __future__ import annotations
@@ -12,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroute.functions import json_fields as J
-from careroute.sinks.versioned import read_latest, write_version
+from careroute.sinks.keyed_table import read_keyed, write_changes
+from careroute.sinks.versioned import write_version
 
+KEY = ("namespace", "field")
 STATE_COLUMNS = ("namespace", "field", "value", "written_at")
 
 
@@ -38,31 +39,26 @@ def namespace_root(root: str, namespace: str) -> str:
 
 
 def read_namespace(spark: SparkSession, root: str, namespace: str) -> DataFrame | None:
-    return read_latest(spark, namespace_root(root, namespace))
+    return read_keyed(spark, namespace_root(root, namespace), KEY)
 
 
-def upsert(old: DataFrame | None, docs: DataFrame, namespace: str) -> DataFrame:
-    """New state of ``namespace``: published ``docs`` (field, value) plus earlier fields not
-    published now.  Unchanged documents keep their earlier row."""
+def changed_documents(old: DataFrame | None, docs: DataFrame, namespace: str) -> DataFrame:
+    """Those of ``docs`` (field, value) that ``old`` lacks or holds with another meaning, as store rows."""
     new = docs.select(F.lit(namespace).alias("namespace"), "field", "value", F.current_timestamp().alias("written_at"))
     if old is None:
         return new
-    old = old.where(F.col("namespace") == namespace).select(*STATE_COLUMNS).dropDuplicates(["namespace", "field"])
-    o = old.select(*[F.col(c).alias("o_" + c) for c in STATE_COLUMNS], canonical_json(F.col("value")).alias("o_canon"))
-    n = new.withColumn("n_canon", canonical_json(F.col("value")))
-    j = o.join(n, o["o_field"] == n["field"], "full_outer")
-    keep_old = F.col("field").isNull() | (F.col("o_field").isNotNull() & F.col("o_canon").eqNullSafe(F.col("n_canon")))
-    return j.select(
-        *[F.when(keep_old, F.col("o_" + c)).otherwise(F.col(c)).alias(c) for c in STATE_COLUMNS]
-    )
+    held = old.select("field", F.col("value").alias("_held"), F.lit(True).alias("_known"))
+    same = F.col("_known") & canonical_json(F.col("_held")).eqNullSafe(canonical_json(F.col("value")))
+    return new.join(held, "field", "left").where(~F.coalesce(same, F.lit(False))).select(*STATE_COLUMNS)
 
 
 def publish(spark: SparkSession, docs: DataFrame, root: str, namespace: str) -> DataFrame:
-    """Upsert ``docs`` into the namespace's newest version, write the result as a new
-    version and return it as read back."""
-    state = upsert(read_namespace(spark, root, namespace), docs, namespace)
-    path = write_version(state, namespace_root(root, namespace))
-    return spark.read.parquet(path)
+    """Put new and changed ``docs`` into the namespace and return its whole state as read back.
+
+    Only those documents are written, so a run that changes little writes little."""
+    changed = changed_documents(read_namespace(spark, root, namespace), docs, namespace)
+    write_changes(changed, namespace_root(root, namespace), KEY)
+    return read_namespace(spark, root, namespace).select(*STATE_COLUMNS)
 
 
 def seed(spark: SparkSession, state: DataFrame, root: str) -> None:

@@ -37,13 +37,14 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{version:08d}"
 
 
-def write_version(df: DataFrame, root: str) -> str:
+def write_version(df: DataFrame, root: str, after: int = 0) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its path.
 
-    A version that a crash left half-written keeps its number; the next one goes after it.
+    A version that a crash left half-written keeps its number; the next one goes after it, and
+    after the number ``after``.
     """
     taken = versions(df.sparkSession, root, committed=False)
-    path = version_path(root, (taken[-1] if taken else 0) + 1)
+    path = version_path(root, max([after, *taken]) + 1)
     df.write.mode("errorifexists").parquet(path)
     return path
 

@@ -199,14 +199,6 @@ def land_strict_accounts(records: DataFrame) -> DataFrame:
     )
 
 
-def strict_accounts(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passing rows, quarantine) under the strict variant: text id, JSON-boolean is_active,
-    required address and location."""
-    landed = land_strict_accounts(records)
-    ok = landed.where(F.col("outcome") == "valid").select(*STRICT_COLUMNS)
-    return ok, landed.where(F.col("outcome") == "quarantine").select("landing_id", "collection", "reason")
-
-
 # Role records (patients, councillors): open schemas.
 
 ROLE_COLLECTIONS = ("patient", "councillor")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from careroute.operators.changelog import live_history, replay_rows
 from careroute.operators.routing import LEG, usable_routes
-from careroute.sinks.versioned import read_latest, write_version
+from careroute.session import materialized
+from careroute.sinks.keyed_table import read_keyed, write_changes
 from careroute.sources import records as REC
 from careroute.streaming.common import batch_folder_writer, read_batches, run_until_caught_up
 
@@ -31,8 +32,7 @@ def kv_state_batch(spark: SparkSession, root: str):
     Each batch is appended to a command log partitioned by key bucket (idempotently, by
     batch id).  Keys the batch touches are replayed from their whole logged history, so
     commands of a key that arrive in several batches and out of ``seq`` order still apply
-    in ``seq`` order; the new state is the old state of untouched keys plus the replayed
-    keys, written as a new version of the state table.
+    in ``seq`` order.  Only the state of these keys is written, not that of the others.
     """
     log_root, state_root = f"{root}/log", f"{root}/state"
 
@@ -45,13 +45,9 @@ def kv_state_batch(spark: SparkSession, root: str):
             return
         log = spark.read.parquet(log_root).where(F.col("bucket").isin(buckets)).select(*LOG_COLUMNS)
         history = log.join(touched.select("key"), "key", "left_semi")
-        replayed = replay_rows(live_history(history.dropDuplicates(["seq"])))
-        old = read_latest(spark, state_root)
-        if old is None:
-            new = replayed
-        else:
-            new = old.join(touched.select("key"), "key", "left_anti").unionByName(replayed)
-        write_version(new.select("key", "kind", "string_value", "counter", "items"), state_root)
+        replayed = materialized(replay_rows(live_history(history.dropDuplicates(["seq"]))), "kv_replayed")
+        gone = touched.select("key").join(replayed, "key", "left_anti")
+        write_changes(replayed, state_root, ["key"], removed=gone)
 
     return apply
 
@@ -59,7 +55,7 @@ def kv_state_batch(spark: SparkSession, root: str):
 def maintain_kv_state(log_stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     spark = log_stream.sparkSession
     run_until_caught_up(log_stream.writeStream.foreachBatch(kv_state_batch(spark, root)), checkpoint)
-    state = read_latest(spark, f"{root}/state")
+    state = read_keyed(spark, f"{root}/state", ["key"])
     return state if state is not None else spark.createDataFrame([], STATE_SCHEMA)
 
 
@@ -82,14 +78,18 @@ def merge_routes(cache: DataFrame | None, responses: DataFrame) -> DataFrame:
 
 
 def maintain_route_cache(responses: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Upsert each micro-batch of routing answers into the versioned cache at ``root``."""
+    """Upsert each micro-batch of routing answers into the cache at ``root``.
+
+    Only legs that the batch has answers for are written."""
     spark = responses.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_version(merge_routes(read_latest(spark, root), batch), root)
+        cache, answered = read_keyed(spark, root, LEG), usable_routes(batch).select(*LEG).distinct()
+        known = None if cache is None else cache.join(answered, list(LEG), "left_semi")
+        write_changes(merge_routes(known, batch), root, LEG)
 
     run_until_caught_up(responses.writeStream.foreachBatch(apply), checkpoint)
-    cache = read_latest(spark, root)
+    cache = read_keyed(spark, root, LEG)
     if cache is None:
         cache = spark.createDataFrame([], CACHE_SCHEMA)
     return cache.drop("neg_id")

@@ -5,7 +5,9 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from careroute.functions import json_fields as J
 from careroute.plans import jobs
 from careroute.sources import records as REC
 from tests.conftest import data_dir
@@ -171,3 +173,12 @@ def test_role_ingest_matches_python(spark):
         want[lid] = (coll, o["id"], uid, created, specialty)
     got = {r[0]: tuple(r[1:]) for r in jobs.ingest_role_records(spark, data_dir("odd")).collect()}
     assert got == want
+
+
+def test_text_after_a_value_makes_it_no_json(spark):
+    # Made-up damaged records.
+    bad = ['{"id": 1}] <html>', '{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}', '{"id": 1},', '{"id": 1', "<html>", "", None]
+    good = ['{"id": 1}', ' {"a": [1, {"b": "]"}]} ', "[1, 2]", "{}"]
+    df = spark.createDataFrame([(t,) for t in bad + good], "t string")
+    got = {r["t"]: r["whole"] for r in df.select("t", J.parse(F.col("t")).isNotNull().alias("whole")).collect()}
+    assert got == {t: t in good for t in bad + good}

@@ -94,8 +94,9 @@ def test_no_valid_record_gives_an_empty_table(spark, scratch):
 def test_role_fields_that_differ_in_case_are_kept(spark, scratch):
     texts = [{"id": 1, "Note": "a"}, {"id": 2, "note": "b"}, {"id": "bad", "other": 1}]
     folder = landed(spark, scratch, [("patient", json.dumps(t)) for t in texts])
-    jobs.ingest_role_records(spark, folder, f"{scratch}/out")
-    table = spark.read.parquet(f"{scratch}/out/patient")
+    for _ in range(2):  # a second run in the same folder replaces the first one's tables
+        assert jobs.ingest_role_records(spark, folder, f"{scratch}/out").count() == 2
+    table = read_latest(spark, f"{scratch}/out/patient")
     assert table.columns == ["landing_id", "Note", "id", "note_2"]
     assert [tuple(r) for r in table.orderBy("id").collect()] == [(0, "a", 1, None), (1, None, 2, "b")]
 
