@@ -43,3 +43,33 @@ def positions(
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     joined = local.join(offsets, ["_slice", *keys])
     return joined.withColumn(out, (F.col("_off") + F.col("_local")).cast("int")).drop("_slice", "_local", "_off")
+
+
+def as_of(
+    rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Add to each of ``rows`` the version of its ``keys`` that held at ``at``.
+
+    That is the row of ``versions`` with equal keys and the latest ``since`` not after ``at``; it is
+    added as the struct ``version``, null if there is none or a key is null.  A key should have one
+    version per instant.  Rows and versions are sorted together by key and time, and versions carried
+    forward, first within ranges and then from range to range.  So the work is linear in
+    both, also for a key with very many of each.
+    """
+    n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = [f"_key{k}" for k in range(len(keys))]
+    key_of = [F.col(k).alias(name) for k, name in zip(keys, names)]
+    row, version = F.struct(*rows.columns), F.struct(*versions.columns)
+    both = versions.dropna(subset=list(keys)).select(*key_of, F.col(since).alias("_time"), F.lit(0).alias("_asks"), version.alias("version")).unionByName(
+        rows.select(*key_of, F.col(at).alias("_time"), F.lit(1).alias("_asks"), row.alias("_row")), allowMissingColumns=True
+    )
+    order = ["_time", "_asks"]
+    ranged = both.repartitionByRange(n, *names, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    so_far = Window.partitionBy("_slice", *names).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("version", F.last("version", ignorenulls=True).over(so_far)).where("_row is not null")
+
+    # A range begins within a key at most once, so few keys need a version from an earlier range.
+    newest = ranged.groupBy("_slice", *names).agg(F.max_by("version", F.when(F.col("version").isNotNull(), F.col("_time"))).alias("_newest"))
+    earlier = Window.partitionBy(*names).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = newest.withColumn("_carried", F.last("_newest", ignorenulls=True).over(earlier)).where("_carried is not null").drop("_newest")
+    return local.join(carried, ["_slice", *names], "left").select("_row.*", F.coalesce("version", "_carried").alias("version"))

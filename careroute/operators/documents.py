@@ -17,19 +17,16 @@ DOC_FIELDS = ("account_id", "region", "lat", "lng", "user_id", "id")
 
 
 def location_documents(roles: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One JSON document per account holding the role: ``field`` (account id as text) and
+    """One JSON document per account holding the role (see ``documents_of``)."""
+    return documents_of(located_role_keys(roles, accounts))
+
+
+def documents_of(located: DataFrame) -> DataFrame:
+    """One JSON document per account of ``located`` role rows: ``field`` (account id as text) and
     ``value`` ``{"account_id","region","lat","lng","user_id","id"}`` with nulls omitted.
     When several role rows share an account, the greatest role id wins (a grouped max)."""
-    located = located_role_keys(roles, accounts)
     best = located.groupBy("account_id").agg(F.max(F.struct("id", "user_id", "region", "lat", "lng")).alias("b"))
-    doc = best.select(
-        "account_id",
-        F.col("b.region").alias("region"),
-        F.col("b.lat").alias("lat"),
-        F.col("b.lng").alias("lng"),
-        F.col("b.user_id").alias("user_id"),
-        F.col("b.id").alias("id"),
-    )
+    doc = best.select("account_id", "b.*").select(*DOC_FIELDS)
     return doc.select(F.col("account_id").cast("string").alias("field"), F.to_json(F.struct(*DOC_FIELDS)).alias("value"))
 
 

@@ -1,8 +1,7 @@
 """Answers as they stood when a request was made, from the versions of that time.
 
 Account versions and stored routes each hold from their own instant until the next one of the
-same account or leg.  A request meets the one whose period covers ``requested_at``, which is an
-equi-join on account id or leg with a time condition.
+same account or leg.  A request takes the one that held at ``requested_at``.
 """
 
 from __future__ import annotations
@@ -11,53 +10,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careroute.functions.geo import has_point
-from careroute.functions.ordering import positions
+from careroute.functions.ordering import as_of
 from careroute.operators.accounts import current_row_order
 from careroute.operators.routing import ANSWER_COLUMNS, LEG, answer_status, distinct_requests, usable_routes
 
 
-def with_until(versions: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``until``, the instant ``since`` of the key's next version; null for its last."""
-    numbered = positions(versions, keys, ["since"], out="_pos")
-    following = numbered.select(*keys, (F.col("_pos") - 1).alias("_pos"), F.col("since").alias("until"))
-    return numbered.join(following, [*keys, "_pos"], "left").drop("_pos")
-
-
-def account_periods(accounts: DataFrame) -> DataFrame:
-    """``id, since, until, lat, lng, region`` of every account version.
+def account_versions(accounts: DataFrame) -> DataFrame:
+    """``user_id, since, lat, lng, region`` of every account version.
 
     Of versions with one ``updated`` instant, the one that current reports would pick counts."""
     rows = accounts.select("id", current_row_order(accounts).alias("v")).where(F.col("v.updated_ts").isNotNull())
     versions = rows.groupBy("id", F.col("v.updated_ts").alias("since")).agg(F.max("v").alias("v"))
-    return with_until(versions.select("id", "since", "v.lat", "v.lng", "v.region"), ["id"])
+    return versions.select(F.col("id").alias("user_id"), "since", "v.lat", "v.lng", "v.region")
 
 
-def route_periods(route_responses: DataFrame) -> DataFrame:
-    """``LEG, since, until, distance, travel_time_s`` of every usable stored route."""
+def route_versions(route_responses: DataFrame) -> DataFrame:
+    """``LEG, since, distance, travel_time_s`` of every usable stored route."""
     first = F.min(F.struct("response_id", "distance", "travel_time_s"))
     versions = usable_routes(route_responses).groupBy(*LEG, F.col("fetched_at").alias("since")).agg(first.alias("r"))
-    return with_until(versions.select(*LEG, "since", "r.distance", "r.travel_time_s"), list(LEG))
-
-
-def _covers():
-    asked = F.col("requested_at")
-    return (F.col("since") <= asked) & (F.col("until").isNull() | (asked < F.col("until")))
+    return versions.select(*LEG, "since", "r.distance", "r.travel_time_s")
 
 
-def _located_then(requests: DataFrame, roles: DataFrame, periods: DataFrame, role: str) -> DataFrame:
+def _located_then(requests: DataFrame, roles: DataFrame, versions: DataFrame, role: str) -> DataFrame:
     """Add what the account of the request's ``role`` said at ``requested_at``."""
-    p = role[0]
-    who = roles.select(F.col("id").alias(f"{role}_id"), F.col("user_id").alias("_user"), F.lit(True).alias("_found"))
-    then = periods.select(
-        F.col("id").alias("_account"), "since", "until",
-        F.col("lat").alias(f"{role}_lat"), F.col("lng").alias(f"{role}_lng"), F.col("region").alias(f"{role}_region"),
-    )
-    found = requests.join(who, f"{role}_id", "left").join(then, (F.col("_user") == F.col("_account")) & _covers(), "left")
+    p, v = role[0], F.col("version")
+    who = roles.select(F.col("id").alias(f"{role}_id"), "user_id", F.lit(True).alias("_found"))
+    found = as_of(requests.join(who, f"{role}_id", "left"), versions, ["user_id"], "requested_at", "since")
     return found.withColumns({
+        f"{role}_lat": v["lat"], f"{role}_lng": v["lng"], f"{role}_region": v["region"],
         f"{p}_found": F.col("_found").isNotNull(),
-        f"{p}_account": F.col("_account").isNotNull(),
-        f"{p}_located": has_point(F.col(f"{role}_lat"), F.col(f"{role}_lng")),
-    }).drop("_user", "_found", "_account", "since", "until")
+        f"{p}_account": v.isNotNull(),
+        f"{p}_located": has_point(v["lat"], v["lng"]),
+    }).drop("user_id", "_found", "version")
 
 
 def answers_when_asked(
@@ -67,15 +51,13 @@ def answers_when_asked(
 
     An account without a version by then is unknown, a leg not yet fetched has no route."""
     reqs = distinct_requests(pair_requests.select("request_id", "patient_id", "councillor_id", "requested_at"))
-    periods = account_periods(accounts)
-    located = _located_then(_located_then(reqs, patients, periods, "patient"), councillors, periods, "councillor")
-    routes = route_periods(route_responses)
-    same_leg = (
-        (F.col("patient_lat") == F.col("from_lat")) & (F.col("patient_lng") == F.col("from_lng"))
-        & (F.col("councillor_lat") == F.col("to_lat")) & (F.col("councillor_lng") == F.col("to_lng"))
-    )
-    answered = located.join(routes, same_leg & _covers(), "left").withColumn("status", answer_status(F.col("since").isNotNull()))
+    versions = account_versions(accounts)
+    located = _located_then(_located_then(reqs, patients, versions, "patient"), councillors, versions, "councillor")
+    leg = {"from_lat": "patient_lat", "from_lng": "patient_lng", "to_lat": "councillor_lat", "to_lng": "councillor_lng"}
+    legs = located.withColumns({name: F.col(c) for name, c in leg.items()})
+    answered = as_of(legs, route_versions(route_responses), LEG, "requested_at", "since")
+    answered = answered.withColumn("status", answer_status(F.col("version").isNotNull()))
     ok = F.col("status") == "ok"
     return answered.withColumns({
-        "distance": F.when(ok, F.col("distance")), "travelTimeInSeconds": F.when(ok, F.col("travel_time_s")),
+        "distance": F.when(ok, F.col("version.distance")), "travelTimeInSeconds": F.when(ok, F.col("version.travel_time_s")),
     }).select(*ANSWER_COLUMNS)

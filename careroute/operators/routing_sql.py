@@ -231,3 +231,16 @@ SELECT from_lat, from_lng, to_lat, to_lng, requests, status_code, answerable,
        CASE WHEN answerable THEN CAST(json_extract(body, '$.routes[0].summary.travelTimeInSeconds') AS BIGINT) END AS travel_time_s
 FROM asked
 """
+
+# Every routing call's cost of 1, shared among the requests it was made for.
+ROUTE_FETCH_COSTS_SQL = "WITH " + USABLE_ROUTES_CTE + """,
+links AS (SELECT DISTINCT response_id, request_id FROM route_fetch_requests WHERE request_id IS NOT NULL),
+shares AS (
+  SELECT l.request_id, r.response_id IN (SELECT response_id FROM usable) AS used,
+         1.0::DOUBLE / greatest(1, count(l.request_id) OVER (PARTITION BY r.response_id)) AS share
+  FROM route_responses r LEFT JOIN links l ON l.response_id = r.response_id)
+SELECT s.request_id, any_value(q.channel) AS channel, count(*) AS calls, sum(share) AS cost,
+       coalesce(sum(share) FILTER (WHERE NOT used), 0) AS wasted_cost
+FROM shares s LEFT JOIN (SELECT DISTINCT ON (request_id) * FROM pair_requests) q ON q.request_id = s.request_id
+GROUP BY s.request_id
+"""

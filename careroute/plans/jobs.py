@@ -262,6 +262,18 @@ def hash_state_documents(spark: SparkSession, base: str) -> DataFrame:
     return decode_documents(*_t(spark, base, "hash_state"))
 
 
+def route_fetch_costs(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.operators.fetch_costs import route_fetch_costs as op
+
+    return op(*_t(spark, base, "route_responses", "route_fetch_requests", "pair_requests"))
+
+
+def merge_duplicate_people(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.operators.people import merge_duplicate_people as op
+
+    return op(*_t(spark, base, "accounts", "patients", "councillors"))
+
+
 def location_lookup_batch(spark: SparkSession, base: str) -> DataFrame:
     from careroute.operators.lookups import location_lookup_batch as op
 
@@ -417,6 +429,47 @@ def ingest_all_or_nothing(spark: SparkSession, base: str, root: str | None = Non
     return spark.createDataFrame(counts, "path string, problem string, records long, first_landing_id long")
 
 
+def ingest_growing_schema(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Land all records, one table per collection, and list how each field's type came about."""
+    from careroute.session import new_work_dir
+    from careroute.sources import growing_schema as GS
+
+    root = root or new_work_dir(spark, "growing_schema")
+    GS.land(read_table(spark, base, "account_records"), root)
+    return GS.history(spark, root).withColumn("path", F.array_join("path", ".")).withColumnRenamed("path", "field")
+
+
+def landing_to_store(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Type landed records, locate patients and councillors, and publish both location hashes.
+
+    The typed accounts and the quarantine are written under ``root``, as is the store, which starts
+    out with ``hash_state``.  Returns the store's whole state."""
+    from careroute.operators.documents import COUNCILLOR_HASH, PATIENT_HASH, documents_of
+    from careroute.session import new_work_dir
+    from careroute.sinks import hash_store
+    from careroute.sinks.versioned import read_latest, write_version
+    from careroute.sources import records as REC
+
+    root = root or new_work_dir(spark, "landing_to_store")
+    records, before = _t(spark, base, "account_records", "hash_state")
+    write_version(REC.land_accounts(records), f"{root}/accounts")
+    validated = REC.validate_roles(records).checkpoint()
+    write_version(REC.quarantine(validated), f"{root}/role_quarantine")
+    accounts = read_latest(spark, f"{root}/accounts").where("outcome = 'valid'")
+    place = accounts.select("landing_id", "collection", "id", "address.region", "address.location.lat", "address.location.lng")
+    points = REC.latest_landings(place, records, F.col("id")).select(F.col("id").alias("account_id"), "region", "lat", "lng")
+    roles = REC.latest_landings(REC.role_summary(validated), records, F.col("id"))
+    located = roles.join(points, roles["user_id"] == points["account_id"])
+
+    store = f"{root}/store"
+    states = []
+    for collection, namespace in (("patient", PATIENT_HASH), ("councillor", COUNCILLOR_HASH)):
+        if hash_store.read_namespace(spark, store, namespace) is None:
+            hash_store.seed(spark, before.where(F.col("namespace") == namespace), store)
+        states.append(hash_store.publish(spark, documents_of(located.where(F.col("collection") == collection)), store, namespace))
+    return states[0].unionByName(states[1]).select("namespace", "field", "value")
+
+
 def role_accounts_aliased(spark: SparkSession, base: str) -> DataFrame:
     """Landed patients and councillors with the coordinates of landed accounts, whose ids are text."""
     from careroute.session import materialized

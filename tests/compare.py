@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "accounts", "account_records", "patients", "councillors", "pair_requests",
-    "route_responses", "kv_log", "hash_state", "location_lookups", "route_service",
+    "route_responses", "kv_log", "hash_state", "location_lookups", "route_service", "route_fetch_requests",
 )
 
 

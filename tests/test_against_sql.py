@@ -30,6 +30,7 @@ CASES = {
     "route_requests": RS.ROUTE_REQUESTS_SQL,
     "answers_when_asked": RS.ANSWERS_WHEN_ASKED_SQL,
     "route_fetch_for_requests": RS.ROUTE_FETCH_FOR_REQUESTS_SQL,
+    "route_fetch_costs": RS.ROUTE_FETCH_COSTS_SQL,
     "route_estimate": RS.ROUTE_ESTIMATE_SQL,
     "region_travel_stats": RS.REGION_TRAVEL_STATS_SQL,
     "patient_travel_burden": RS.PATIENT_TRAVEL_BURDEN_SQL,
