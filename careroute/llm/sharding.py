@@ -61,8 +61,11 @@ def shard_documents(
 
     ranges = max(8 * shards, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     chance = (F.xxhash64(F.lit("sample"), F.col(doc_id), F.col(key)).bitwiseAND(F.lit((1 << 52) - 1)) + 1) / float(1 << 52)
-    drawn = keyed.select(key, (-F.log(chance) / F.col("size")).alias("_draw")).orderBy("_draw", key)
-    sample = np.sort(np.array([r[0] for r in landed(drawn.limit(sample_per_range * ranges), "shard-sample").collect()], np.int64))
+    # A record is drawn with a chance in proportion to its size, so the sample has about the same
+    # number of keys however many records and tasks there are.
+    weight = keyed.agg(F.sum("size")).first()[0] or 1
+    drawn = keyed.where(-F.log(chance) / F.col("size") < sample_per_range * ranges / weight).select(key)
+    sample = np.sort(np.array([r[0] for r in landed(drawn, "shard-sample").collect()], np.int64))
     cuts = quantile_splitters(sample, ranges)
 
     def ranged(cuts: np.ndarray) -> DataFrame:

@@ -160,7 +160,10 @@ def find_repeats(bodies: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             yield from settled_rows((stretches(c, length) for c in chunks(batch["id"], batch["text"], length)), "whole")
 
-    sample = bodies.orderBy(F.xxhash64("id"), "id").limit(500).mapInPandas(suffixes, schema)
+    # About 500 documents, however many there are: each is drawn by a hash of its id.
+    share = 500 / max(bodies.count(), 1)
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < F.lit(int(min(share, 1) * (1 << 40)))
+    sample = bodies.where(drawn).mapInPandas(suffixes, schema)
     leads = np.sort(np.array([r[0] for r in sample.select("lead").sample(0.2, 1).collect()], np.int64))
     splitters = leads[np.arange(1, ranges) * len(leads) // ranges] if len(leads) else leads
 

@@ -1,6 +1,7 @@
 """Mixing, sharding, search, pages and URLs, against brute force over small made-up rows."""
 
 import fnmatch
+import time
 
 import numpy as np
 import pytest
@@ -106,6 +107,32 @@ def test_short_lines_beside_furniture_are_kept():
     assert main_text(page) == "\n\n".join(["Title", long, long, long, "The end."])
 
 
+LONG = "A long paragraph of the article. " * 12
+
+
+@pytest.mark.parametrize(("page", "want"), [
+    (f'<div class="content-with-sidebar"><h1>Title</h1><p>{LONG}</div>', ["Title", LONG]),
+    (f'<div id="search-results"><p>{LONG}<p>{LONG}</div>', [LONG, LONG]),
+    (f'<div class="layout-sidebar-right"><p>{LONG}<div class="sidebar">Beside</div></div>', [LONG]),
+    (f'<form id="page"><div class="menu">Home</div><p>{LONG}</form>', [LONG]),
+    (f'<p>{LONG}<div class="user-comments-list">{f"<p>{LONG}" * 9}</div>', [LONG]),
+    (f'<div><a href="/">Home</a> <a href="/a">About</a> | <a href="/n">News</a></div><h1>Title</h1><p>{LONG}<p>End.', ["Title", LONG, "End."]),
+    (f'<ul><li><a>Home</a><li><a>About</a><li><a>News</a></ul><h2>Title</h2><p>See <a>this</a>.<p>{LONG}', ["Title", "See this.", LONG]),
+    (f'<p>Monday<p>Log in<p>12 degrees<p>Mild<h1>Title</h1><p>{LONG}<p>{LONG}<p>End.<p>Top<p>Print<p>Map', ["Title", LONG, LONG, "End.", "Top"]),
+    (f'<img alt="a > b"><p title=\'x > y\'>{LONG}<p class="5 > 4">End', [LONG, "End"]),
+])
+def test_article_is_found_by_its_text(page, want):
+    """Made-up pages: containers with misleading names, menus without a name, and short lines around."""
+    assert main_text(page) == "\n\n".join(t.strip() for t in want)
+
+
+@pytest.mark.parametrize("part", ["<div>", "<a ", '<a x="', "<div></span></x>", "<div class=menu>", "<!--", "<script>x", "<p><table><x></p>", "x<y "])
+def test_broken_markup_takes_linear_time(part):
+    began = time.time()
+    main_text(part * (1_000_000 // len(part)))
+    assert time.time() - began < 5
+
+
 def test_url_rules(spark):
     urls = {
         "http://a.NET/x": ("a.net", "/x", "net/", "block"), "https://www.example.net/en/1?q": ("www.example.net", "/en/1", "example.net/en/", "allow"),
