@@ -1,8 +1,10 @@
 """Benchmark decontamination: rare n-gram seeds find passages, Smith-Waterman alignment scores them.
 
 A seed starts at every word of a test item and is as long as it must be to be rare: its words,
-at their frequencies in the corpus, would hardly ever meet by chance.  Documents that contain
-a seed are aligned with the item around that place, so edited copies are found as well.
+at their frequencies in the corpus, would hardly ever meet by chance in a document.  Where two
+seeds of an item are near each other, the document is aligned with the item, so edited copies are
+found as well.  How long seeds are depends on the benchmark, not on the size of the corpus: a copy
+that is found in a small corpus is found in a large one.
 """
 
 from __future__ import annotations
@@ -18,11 +20,14 @@ from pyspark.sql import functions as F
 
 from careroute.llm.common import landed, prepare
 
-TOKEN = re.compile(r"\w+")
+#: Thai to Burmese, Khmer, kana and Chinese characters, which are written without blanks.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+TOKEN = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(text: str | None) -> list[str]:
+    """Words in lower case; in scripts without blanks, every character is one."""
     return TOKEN.findall((text or "").lower())
 
 
@@ -49,15 +54,18 @@ class SeedIndex:
         self.number = {w: k + 1 for k, w in enumerate(vocabulary)}
         self.items = {i: np.array([self.number[w] for w in item], np.int64) for i, item in items.items()}
         share = np.array([1.0] + [max(counts.get(w, 0), 1) / max(words, 1) for w in vocabulary])
+        limit = np.log(chance / max(sum(map(len, self.items.values())), 1))
         places = defaultdict(lambda: defaultdict(list))
+        self.seeds = Counter()
         for i, ids in self.items.items():
             rare = np.log(share[ids])
             for start in range(len(ids)):
                 length = least
-                while start + length <= len(ids) and rare[start : start + length].sum() + np.log(max(words, 1)) > np.log(chance):
+                while start + length <= len(ids) and rare[start : start + length].sum() > limit:
                     length += 1
                 if start + length <= len(ids):
                     places[length][int(self.keys(ids[start : start + length], np.zeros(1, np.int64), length)[0])].append((i, start))
+                    self.seeds[i] += 1
         self.places = {n: dict(p) for n, p in places.items()}
         self.known = {n: np.array(sorted(p), np.uint64) for n, p in self.places.items()}
 
@@ -70,11 +78,13 @@ class SeedIndex:
         return key
 
     def matches(self, doc: list[str]) -> dict[int, float]:
-        """Best alignment of every item that has a seed in ``doc``."""
+        """Best alignment of every item that has two seeds near each other in ``doc``.
+
+        Of an item with a single seed, that one is enough."""
         ids = np.fromiter(map(self.number.get, doc, [0] * len(doc)), np.int64, len(doc))
         gaps = np.flatnonzero(np.append(ids, 0) == 0)
         run = gaps[np.searchsorted(gaps, np.arange(len(ids)))] - np.arange(len(ids))
-        near: dict[int, set[int]] = defaultdict(set)
+        hits: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for length, known in self.known.items():
             starts = np.flatnonzero(run >= length)
             if not len(starts):
@@ -83,14 +93,29 @@ class SeedIndex:
             hit = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
             for start, k in zip(starts[hit].tolist(), key[hit].tolist()):
                 for item, at in self.places[length][k]:
-                    near[item].add((start - at) // max(8, len(self.items[item])))
+                    hits[item].append((start - at, at))
         found = {}
-        for item, blocks in near.items():
+        for item, seeds in hits.items():
             words, size = self.items[item], max(8, len(self.items[item]))
-            found[item] = max(alignment(words, ids[max(0, (b - 1) * size) : (b + 3) * size]) for b in blocks)
+            blocks = {begin // size for begin in accompanied(seeds, size, min(2, self.seeds[item]))}
+            if blocks:
+                found[item] = max(alignment(words, ids[max(0, (b - 1) * size) : (b + 3) * size]) for b in blocks)
         return found
 
 
+def accompanied(seeds: list[tuple[int, int]], reach: int, least: int) -> list[int]:
+    """Where the item would begin, for seeds (begin, place in the item) in groups of ``least`` places.
+
+    Seeds that agree on the beginning to within ``reach`` words, one by one, are a group."""
+    groups: list[list[tuple[int, int]]] = []
+    for seed in sorted(seeds):
+        if groups and seed[0] - groups[-1][-1][0] <= reach:
+            groups[-1].append(seed)
+        else:
+            groups.append([seed])
+    return [begin for g in groups if len({at for _, at in g}) >= least for begin, _ in g]
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -104,8 +129,8 @@ def find_leaks(
     """Return doc_id, item_id and score for every document that holds a test item's text.
 
     ``score`` is the alignment score as a share of a whole copy's; ``min_score`` and above
-    counts.  Seeds have ``min_seed`` words or more, as many as make less than ``chance``
-    occurrences in the corpus likely by chance.  The benchmark (item_id, text) is taken in
+    counts.  Seeds have ``min_seed`` words or more, as many as let a word of a document begin
+    any seed by chance less often than ``chance``.  The benchmark (item_id, text) is taken in
     blocks of about ``block_chars`` characters, so what is sent to tasks doesn't grow with it.
     Case and punctuation don't matter.  Null and empty texts match nothing, nor do items too
     short or too common to hold a rare seed; repeated rows count once, and null ids take no part.
