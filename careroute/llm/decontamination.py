@@ -22,13 +22,16 @@ from careroute.llm.common import landed, prepare
 
 #: Thai to Burmese, Khmer, kana and Chinese characters, which are written without blanks.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
-TOKEN = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
+WORD, WORD_OR_SIGN = re.compile(r"\w+"), re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(text: str | None) -> list[str]:
     """Words in lower case; in scripts without blanks, every character is one."""
-    return TOKEN.findall((text or "").lower())
+    lowered = (text or "").lower()
+    spaced = lowered.isascii() or not HAS_UNSPACED.search(lowered)
+    return (WORD if spaced else WORD_OR_SIGN).findall(lowered)
 
 
 def alignment(item: np.ndarray, passage: np.ndarray) -> float:

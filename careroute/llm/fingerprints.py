@@ -20,6 +20,16 @@ from careroute.llm.minhash import signature
 DIGITS = 4
 
 
+def print_of(text: str | None, minima: int = 128, shingle_words: int = 5) -> str:
+    return signature(shingles(text, shingle_words), minima).astype(">u2").tobytes().hex()
+
+
+def agreement(left: str | None, right: str | None) -> float:
+    if not left or not right:
+        return 0.0
+    return float((np.frombuffer(left.encode(), f"S{DIGITS}") == np.frombuffer(right.encode(), f"S{DIGITS}")).mean())
+
+
 def fingerprint(text: Column, minima: int = 128, shingle_words: int = 5) -> Column:
     """The fingerprint of every text, ``DIGITS`` hex digits per minimum.
 
@@ -30,7 +40,7 @@ def fingerprint(text: Column, minima: int = 128, shingle_words: int = 5) -> Colu
 
     @F.pandas_udf("string")
     def run(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: signature(shingles(t, shingle_words), minima).astype(">u2").tobytes().hex())
+        return texts.map(lambda t: print_of(t, minima, shingle_words))
 
     return run(text)
 
@@ -40,12 +50,7 @@ def likeness(left: Column, right: Column) -> Column:
 
     @F.pandas_udf("double")
     def run(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = np.zeros(len(left))
-        for k, (a, b) in enumerate(zip(left, right)):
-            if a and b:
-                same = np.frombuffer(a.encode(), f"S{DIGITS}") == np.frombuffer(b.encode(), f"S{DIGITS}")
-                out[k] = same.mean()
-        return pd.Series(out)
+        return pd.Series([agreement(a, b) for a, b in zip(left, right)], dtype=float)
 
     return run(left, right)
 

@@ -105,7 +105,7 @@ def mix_sources(
     an empty result.  Columns with the names above are replaced.
     """
     prepare(docs.sparkSession)
-    src, draw, passes, last = fresh("src", "draw", "passes", "last")
+    src, draw, passes, last, length = fresh("src", "draw", "passes", "last", "length")
     sized = docs.withColumns({
         "size": n_words(F.col(text)),
         src: F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")),
@@ -132,8 +132,8 @@ def mix_sources(
     ranked = positions(lean.where("size > 0"), ["src", "size"], ["draw"], out="rank")
     ends = ranked.join(plans.where("extra > 0"), ["src", "size"]).where("rank = extra - 1").groupBy("src", "size").agg(F.max("draw").alias("last"))
     plans = plans.join(ends, ["src", "size"], "left").select(
-        F.col("src").alias(src), F.col("size").alias("_size"), "source_size", "target", F.col("passes").alias(passes), F.col("last").alias(last)
+        F.col("src").alias(src), F.col("size").alias(length), "source_size", "target", F.col("passes").alias(passes), F.col("last").alias(last)
     )
-    mixed = sized.drop("source_size", "target", "repeats").join(plans, [sized[src] == plans[src], F.col("size") == F.col("_size")])
+    mixed = sized.drop("source_size", "target", "repeats").join(plans, [sized[src] == plans[src], F.col("size") == F.col(length)])
     taken = F.when(F.col("size") == 0, 0).otherwise(F.col(passes) + F.coalesce(F.col(draw) <= F.col(last), F.lit(False)).cast("int"))
-    return mixed.withColumn("repeats", taken).drop(sized[src]).drop(plans[src]).drop("_size", draw, passes, last)
+    return mixed.withColumn("repeats", taken).drop(sized[src]).drop(plans[src]).drop(length, draw, passes, last)

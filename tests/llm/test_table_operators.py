@@ -42,7 +42,8 @@ def test_rare_lengths_keep_their_share():
 
 
 def test_mix_meets_its_targets(docs):
-    mixed = mix_sources(docs)
+    mixed = mix_sources(docs.withColumn("_size", F.lit("clash")))
+    assert mixed.where("_size != 'clash'").isEmpty()
     assert mixed.count() == docs.count() and mixed.where("repeats not between 0 and 3").isEmpty()
     by = mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("repeats")).alias("taken"), F.first("target").alias("target"), F.first("source_size").alias("size")).collect()
     assert len(by) == 5 and all(abs(r["taken"] - r["target"]) <= 3 for r in by)
