@@ -44,7 +44,7 @@ def measure(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> DataF
     """Size, two set fingerprints and band keys of every document (id, text)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b[low : low + 1024] for b in batches for low in range(0, len(b), 1024)):
             sets = [shingles(t, shingle_words) for t in batch["text"]]
             signatures = np.stack([signature(s, bands * rows) for s in sets]) if sets else np.zeros((0, bands * rows), np.uint32)
             yield pd.DataFrame({
@@ -185,18 +185,18 @@ def linked_pairs(apart: list, n: np.ndarray, part: np.ndarray, loose: np.ndarray
     only pairs that may be linked are compared exactly.  ``part`` numbers known components.
     """
     size = np.array([len(x) for x in apart])
-    width = 1 << int(np.clip(np.ceil(np.log2(8 * size.mean() + 1)), 8, 13))
+    width = 1 << int(np.clip(np.ceil(np.log2(8 * size.mean() + 1)), 8, 12))
 
     def columns(rows: np.ndarray) -> np.ndarray:
         cells = np.concatenate([np.zeros(0, np.int64), *(apart[r] % width + k * width for k, r in enumerate(rows))])
         return np.bincount(cells, minlength=len(rows) * width).reshape(len(rows), width).astype(np.float32)
 
     found = []
-    for high in range(0, len(others), 1024):
-        block = others[high : high + 1024]
+    for high in range(0, len(others), 512):
+        block = others[high : high + 512]
         right = columns(block)
-        for low in range(0, len(loose), 1024):
-            rows = loose[low : low + 1024]
+        for low in range(0, len(loose), 512):
+            rows = loose[low : low + 512]
             may_share = columns(rows) @ right.T
             differ = size[rows][:, None] + size[block] - 2 * np.minimum(may_share, np.minimum(size[rows][:, None], size[block]))
             hopeful = differ <= most_apart(n[rows][:, None] + n[block], similarity)
