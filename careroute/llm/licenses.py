@@ -2,7 +2,7 @@
 
 A sparse logistic regression over word n-grams names the licence family of a paragraph, or
 "unknown".  How sure it must be is calibrated on paragraphs kept out of the training.  A
-family counts only if the paragraph also matches one of the family's notice templates.
+family counts only if the paragraph also matches one of the family's templates.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,106 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careroute.llm.common import prepare
+from careroute.llm.licence_texts import LABELS, NAMES, NOTICES, ORDINARY, OTHER_NAMES, STATEMENTS
 
-#: Sentences that announce or state a licence, by family.
-TEMPLATES = {
-    "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT license.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
-    ),
-    "Apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Released under the Apache License 2.0.",
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-        "you may not use this file except in compliance with the License.",
-    ),
-    "GPL": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Released under the GNU GPL v3 license.",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    ),
-    "LGPL": (
-        "Licensed under the GNU Lesser General Public License, version 2.1.",
-        "Released under the GNU LGPL v3 license.",
-    ),
-    "AGPL": (
-        "Licensed under the GNU Affero General Public License, version 3.",
-        "Released under the GNU AGPL v3 license.",
-    ),
-    "BSD": (
-        "Released under the BSD 3-Clause License.",
-        "Licensed under the 2-clause BSD license.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    ),
-    "MPL": (
-        "Licensed under the Mozilla Public License, version 2.0.",
-        "This Source Code Form is subject to the terms of the Mozilla Public License",
-    ),
-    "CC-BY": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-SA": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution ShareAlike 4.0 International License.",
-    ),
-    "CC-BY-NC": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution NonCommercial 4.0 International License.",
-    ),
-    "CC0": (
-        "Licensed under CC0 1.0.",
-        "This work is dedicated to the public domain under the CC0 1.0 Universal license.",
-    ),
-    "Proprietary": (
-        "All rights reserved. No part of this work may be copied without permission.",
-        "Copyright, all rights reserved. Unauthorized copying is prohibited, no license is granted.",
-    ),
-}
-#: Ordinary sentences that speak of licences, permission or copies without granting anything.
-ORDINARY = (
-    "He lost his driving license last year and has to take the test again.",
-    "The city council granted permission to build a new bridge over the river.",
-    "She asked for permission to leave the room early.",
-    "The restaurant applied for a liquor license in the spring.",
-    "The general public was invited to the opening of the library.",
-    "Copyright law is taught in the second year of the course.",
-    "They debated whether copyright should last so long.",
-    "The warranty covers parts and labour for two years.",
-    "A software license can be expensive for a small company.",
-    "The fishing licence is valid for the whole season.",
-    "The Apache helicopter was on display at the air show.",
-    "MIT is a university in Massachusetts.",
-    "The work was done under the terms of the contract, version two of which followed.",
-    "Read the license before you use any software.",
-)
 #: Every template holds one of these, so a paragraph without any can't match one.
-STEMS = ("licen", "copyright", "permission", "redistribut", "public domain", "rights reserved")
-#: Licence titles, which count where they are a whole line.
-TITLES = {
-    "MIT": r"(the )?mit license( \(mit\))?",
-    "Apache": r"(the )?apache license(,? version 2(\.0)?| 2\.0)?",
-    "GPL": r"(the )?gnu general public license(,? v(ersion )?\d(\.\d)?)?",
-    "LGPL": r"(the )?gnu (lesser|library) general public license(,? v(ersion )?\d(\.\d)?)?",
-    "AGPL": r"(the )?gnu affero general public license(,? v(ersion )?\d(\.\d)?)?",
-    "BSD": r"(the )?((new|modified|simplified|[234]-clause) )?bsd ([234]-clause )?license",
-    "MPL": r"(the )?mozilla public license(,? version \d\.\d| \d\.\d)?",
-}
-#: Beginnings of SPDX identifiers; the first that fits names the family.
-SPDX = {
-    "mit": "MIT", "apache-": "Apache", "gpl-": "GPL", "lgpl-": "LGPL", "agpl-": "AGPL", "bsd-": "BSD", "mpl-": "MPL",
-    "cc-by-nc": "CC-BY-NC", "cc-by-sa": "CC-BY-SA", "cc-by-": "CC-BY", "cc0-": "CC0",
-}
-SPDX_TAG = re.compile(r"spdx-license-identifier:\s*(.*)")
-TOKEN = re.compile(r"[a-z]+|\d+")
-UNKNOWN = "unknown"
+STEMS = (
+    "licen", "copyright", "permission", "redistribut", "public domain", "rights reserved", "free to copy",
+    "released under", "available under", "distributed under",
+)
+#: Words, cut before a version: "GPLv3" is "gpl".
+TOKEN = re.compile(r"cc0|[a-z]+?(?=v?\d)|[a-z]+")
+SAME_WORD = {"licence": "license", "licenced": "licensed", "licences": "licenses", "v": "", "version": ""}
+SENTENCE_END = re.compile(r"(?<=[.!?;])\s+")
+SPDX_TAG = "spdx-license-identifier:"
+SPDX_OPERATOR = re.compile(r"\s+(?:or|and|with)\s+|[()]")
+UNKNOWN, RESERVED = "unknown", "Proprietary"
 
 
 def terms(paragraph: str) -> list[str]:
-    """Words; all numbers look alike, so versions and years don't matter."""
-    return ["0" if w.isdigit() else w for w in TOKEN.findall(paragraph.lower())]
+    """Words in one spelling, without versions and years."""
+    return [w for w in (SAME_WORD.get(w, w) for w in TOKEN.findall(paragraph.lower())) if w]
+
+
+def edge_pairs(words: list[str]) -> set[tuple[str, str]]:
+    """Neighbouring words, the paragraph's two ends included."""
+    return set(zip(["^", *words], [*words, "$"]))
 
 
 def ngrams(words: list[str]) -> set[str]:
@@ -124,6 +49,39 @@ def ngrams(words: list[str]) -> set[str]:
     return set(words) | {" ".join(padded[k : k + n]) for n in (2, 3) for k in range(len(padded) - n + 1)}
 
 
+class Template(NamedTuple):
+    words: list[str]
+    name: str = ""  # words that must stand in the paragraph
+    whole: bool = False  # whether the paragraph may hold nothing else
+
+    def likeness(self, words: list[str]) -> float:
+        """Share of the template's word pairs that the paragraph has; for whole lines, of both's pairs."""
+        if f" {self.name} " not in f" {' '.join(words)} " and self.name:
+            return 0.0
+        pairs = edge_pairs(words)
+        if self.whole:
+            own = edge_pairs(self.words)
+            return len(pairs & own) / len(pairs | own)
+        own = set(zip(self.words, self.words[1:]))
+        return len(pairs & own) / len(own)
+
+
+def filled(form: str, name: str) -> list[str]:
+    return terms(form.format(name).lower().replace("license license", "license"))
+
+
+@functools.cache
+def templates() -> dict[str, list[Template]]:
+    """Notices as they stand, and all ways to state each of the family's names."""
+    out = {f: [Template(terms(t)) for t in NOTICES.get(f, ())] for f in {**NOTICES, **NAMES}}
+    for family, names in NAMES.items():
+        for name in names:
+            told = " ".join(terms(name))
+            out[family] += [Template(filled(s, name), told) for s in STATEMENTS]
+            out[family] += [Template(filled(s, name), told, True) for s in LABELS]
+    return out
+
+
 @dataclass
 class LicenceModel:
     families: list[str]
@@ -145,13 +103,10 @@ class LicenceModel:
         k = int(p.argmax())
         if self.families[k] == UNKNOWN or p[k] < self.threshold:
             return UNKNOWN, float(p[self.families.index(UNKNOWN)]), 0.0
-        pairs = set(zip(words, words[1:]))
-        likeness = max(len(pairs & t) / len(t) for t in TEMPLATE_PAIRS[self.families[k]])
-        return self.families[k], float(p[k]), likeness
+        return self.families[k], float(p[k]), max(t.likeness(words) for t in templates()[self.families[k]])
 
 
-LONGEST = max(len(TOKEN.findall(t.lower())) for texts in TEMPLATES.values() for t in texts)
-TEMPLATE_PAIRS = {f: [set(zip(terms(t), terms(t)[1:])) for t in texts] for f, texts in TEMPLATES.items()}
+LONGEST = max(len(terms(t)) for texts in NOTICES.values() for t in texts)
 
 
 def variants(words: list[str], rng: np.random.Generator, n: int) -> list[list[str]]:
@@ -164,38 +119,51 @@ def variants(words: list[str], rng: np.random.Generator, n: int) -> list[list[st
     return out
 
 
+def examples(rng: np.random.Generator, copies: int) -> list[tuple[list[str], str]]:
+    """Paragraphs to learn from, with their families."""
+    rows = []
+    for family, known in templates().items():
+        for t in known:
+            # A name whose words may go missing would teach one family's name as another's.
+            rows += [(v, family) for v in (variants(t.words, rng, copies) if not t.name else [t.words])]
+            if t.name and not t.whole:
+                rows += [(v, family) for v in variants(t.words, rng, 3)[1:] if f" {t.name} " in f" {' '.join(v)} "]
+    rows += [(v, UNKNOWN) for t in ORDINARY for v in variants(terms(t), rng, copies)]
+    rows += [(filled(s, name), UNKNOWN) for s in (*STATEMENTS, *LABELS) for name in OTHER_NAMES]
+    pool = [w for known in templates().values() for t in known for w in t.words]
+    return rows + [(list(rng.choice(pool, rng.integers(1, 12))), UNKNOWN) for _ in range(20 * copies)]
+
+
 @functools.cache
-def train(seed: int = 7, copies: int = 24, steps: int = 400, false_alarms: float = 0.01) -> LicenceModel:
+def train(seed: int = 7, copies: int = 16, steps: int = 600, false_alarms: float = 0.01) -> LicenceModel:
     """Fit the regression, then set the threshold so that of the unknown paragraphs kept out
     of the fit at most ``false_alarms`` are taken for a licence.
 
     The result depends on the arguments alone, so a process trains each model once."""
     rng = np.random.default_rng(seed)
-    families = [*TEMPLATES, UNKNOWN]
-    rows = [(v, f) for f, texts in TEMPLATES.items() for t in texts for v in variants(terms(t), rng, copies)]
-    rows += [(v, UNKNOWN) for t in ORDINARY for v in variants(terms(t), rng, copies)]
-    pool = [w for texts in TEMPLATES.values() for t in texts for w in terms(t)]
-    rows += [(list(rng.choice(pool, rng.integers(1, 12))), UNKNOWN) for _ in range(20 * copies)]
-    order = rng.permutation(len(rows))
-    kept_out, learnt = order[: len(rows) // 5], order[len(rows) // 5 :]
-    columns = {g: k for k, g in enumerate(sorted({g for k in learnt for g in ngrams(rows[k][0])}))}
-    # The n-grams of all paragraphs one after another: every paragraph and every column has some.
-    seen = [sorted(columns[g] for g in ngrams(rows[k][0])) for k in learnt]
-    sizes, column = np.array([len(s) for s in seen]), np.concatenate(seen)
-    row, value = np.repeat(np.arange(len(seen)), sizes), np.repeat(sizes**-0.5, sizes)[:, None]
-    row_starts, by_column = np.cumsum(sizes) - sizes, np.argsort(column, kind="stable")
-    column_starts = np.searchsorted(column[by_column], np.arange(len(columns)))
-    y = np.eye(len(families))[[families.index(rows[k][1]) for k in learnt]]
-    weights, bias = np.zeros((len(columns), len(families))), np.zeros(len(families))
+    rows = examples(rng, copies)
+    families = [*templates(), UNKNOWN]
+    unknown = rng.permutation([k for k, (_, f) in enumerate(rows) if f == UNKNOWN])
+    kept_out = set(unknown[: len(unknown) // 5].tolist())
+    learnt = [k for k in range(len(rows)) if k not in kept_out]
+    grams, times = np.unique([g for k in learnt for g in ngrams(rows[k][0])], return_counts=True)
+    columns = {str(g): k for k, g in enumerate(grams[times > 1])}
+    x = np.zeros((len(learnt), len(columns)), np.float32)
+    for i, k in enumerate(learnt):
+        seen = [columns[g] for g in ngrams(rows[k][0]) if g in columns]
+        x[i, seen] = max(1, len(seen)) ** -0.5
+    y = np.eye(len(families), dtype=np.float32)[[families.index(rows[k][1]) for k in learnt]]
+    weights, bias = np.zeros((len(columns), len(families)), np.float32), np.zeros(len(families), np.float32)
+    speed = np.zeros_like(weights)
     for _ in range(steps):
-        z = np.add.reduceat(weights[column] * value, row_starts) + bias
+        z = x @ weights + bias
         p = np.exp(z - z.max(1, keepdims=True))
         miss = y - p / p.sum(1, keepdims=True)
-        slope = np.add.reduceat((miss[row] * value)[by_column], column_starts) / len(seen)
-        weights += 8.0 * (slope - 1e-5 * weights)
+        speed = 0.9 * speed + x.T @ miss / len(learnt) - 1e-5 * weights
+        weights += 4.0 * speed
         bias += miss.mean(0)
     model = LicenceModel(families, columns, weights, bias)
-    alarms = [1 - model.probabilities(rows[k][0])[-1] for k in kept_out if rows[k][1] == UNKNOWN]
+    alarms = [1 - model.probabilities(rows[k][0])[-1] for k in kept_out]
     model.threshold = float(max(0.5, np.quantile(alarms, 1 - false_alarms)))
     return model
 
@@ -205,7 +173,8 @@ def find_licences(docs: DataFrame, min_likeness: float = 0.6, text: str = "text"
 
     ``notices`` lists each line that states a licence, or starts a notice wrapped over several:
     its number from 0, family, probability and template likeness.  ``licences`` lists the families, without repeats.  Both are
-    empty for null and empty texts and where nothing is found.  Columns of those names are replaced.
+    empty for null and empty texts and where nothing is found.  Repeated rows stay, each with the
+    same result.  Columns of those names are replaced.
     """
     prepare(docs.sparkSession)
     model = train()
@@ -218,23 +187,25 @@ def find_licences(docs: DataFrame, min_likeness: float = 0.6, text: str = "text"
     return found.withColumn("licences", F.array_sort(F.array_distinct(F.col("notices.family"))))
 
 
-def stated(line: str) -> list[str]:
-    """Families that a lower-case line names outright: by an SPDX tag, a title or reserved rights."""
-    if tag := SPDX_TAG.search(line):
-        names = re.findall(r"[a-z0-9.+-]+", tag[1])
-        return list(dict.fromkeys(f for n in names for f in [next((f for s, f in SPDX.items() if n.startswith(s)), None)] if f))
-    if "all rights reserved" in line:
-        return ["Proprietary"]
-    title = line.strip(" \t\r#*=-_.:")
-    return [f for f, pattern in TITLES.items() if re.fullmatch(pattern, title)]
+def parts(line: str) -> list[str]:
+    """The line's sentences; of an SPDX tag, one tag for each licence it names."""
+    if SPDX_TAG in line:
+        names = SPDX_OPERATOR.split(line.split(SPDX_TAG, 1)[1])
+        return [f"{SPDX_TAG} {n}" for n in names if n.strip()]
+    return list(dict.fromkeys([line, *SENTENCE_END.split(line)]))
+
 
+def paragraph_notices(text: str | None, model: LicenceModel, min_likeness: float, reach: int = 5) -> list[dict]:
+    """Notices on single lines and those wrapped over lines without an empty one between.
 
-def paragraph_notices(text: str | None, model: LicenceModel, min_likeness: float) -> list[dict]:
-    """Notices on single lines, then those wrapped over lines without an empty one between."""
+    Of notices of one family that share a line, the one most like its template counts, then the shortest.
+
+    Reserved rights don't count where one of the next ``reach`` lines with text grants a licence,
+    as in the usual head of a licence text."""
     lowered = (text or "").lower()
     if not any(s in lowered for s in STEMS):
         return []
-    out, lines = [], lowered.split("\n")
+    met, lines = [], lowered.split("\n")
 
     def judge(k: int, paragraph: str) -> dict | None:
         if any(s in paragraph for s in STEMS):
@@ -244,24 +215,23 @@ def paragraph_notices(text: str | None, model: LicenceModel, min_likeness: float
         return None
 
     for k, line in enumerate(lines):
-        notice = judge(k, line)
-        out += [notice] if notice else []
-        for family in stated(line) if any(s in line for s in STEMS) else []:
-            if not notice or notice["family"] != family:
-                out.append({"paragraph": k, "family": family, "probability": 1.0, "likeness": 1.0})
-    taken = {(n["paragraph"], n["family"]) for n in out}
-    wrapped = []
-    for k, line in enumerate(lines):
+        if any(s in line for s in STEMS):
+            met += [(notice, range(k, k + 1)) for p in parts(line) if (notice := judge(k, p))]
         # No template is longer than LONGEST words, so one that starts here ends within as many.
         words, end = terms(line)[-LONGEST:], k + 1
         room = len(words) + LONGEST
         while words and end < len(lines) and lines[end].strip() and len(words) < room:
             words, end = words + terms(lines[end])[:LONGEST], end + 1
             if notice := judge(k, " ".join(words)):
-                wrapped.append((notice, range(k, end)))
-    for notice, span in sorted(wrapped, key=lambda w: (-w[0]["likeness"], len(w[1]), w[0]["paragraph"])):
+                met.append((notice, range(k, end)))
+    out, taken = [], set()
+    for notice, span in sorted(met, key=lambda m: (-m[0]["likeness"], len(m[1]), m[0]["paragraph"])):
         places = {(k, notice["family"]) for k in span}
         if taken.isdisjoint(places):
             taken |= places
             out.append(notice)
+    filled_lines = [k for k, line in enumerate(lines) if line.strip()]
+    place = {k: i for i, k in enumerate(filled_lines)}
+    grants = {place[n["paragraph"]] for n in out if n["family"] != RESERVED}
+    out = [n for n in out if n["family"] != RESERVED or grants.isdisjoint(range(place[n["paragraph"]], place[n["paragraph"]] + reach + 1))]
     return sorted(out, key=lambda n: n["paragraph"])
