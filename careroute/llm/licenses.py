@@ -131,7 +131,7 @@ def examples(rng: np.random.Generator, copies: int) -> list[tuple[list[str], str
     rows += [(v, UNKNOWN) for t in ORDINARY for v in variants(terms(t), rng, copies)]
     rows += [(filled(s, name), UNKNOWN) for s in (*STATEMENTS, *LABELS) for name in OTHER_NAMES]
     pool = [w for known in templates().values() for t in known for w in t.words]
-    return rows + [(list(rng.choice(pool, rng.integers(1, 12))), UNKNOWN) for _ in range(20 * copies)]
+    return rows + [(list(rng.choice(pool, rng.integers(4, 16))), UNKNOWN) for _ in range(20 * copies)]
 
 
 @functools.cache
