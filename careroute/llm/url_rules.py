@@ -39,16 +39,33 @@ class SiteRule:
         return [f"*.{self.host}{self.path}**"] if self.path else [f"*.{self.host}", f"*.{self.host}/**"]
 
 
-#: Globs for URLs that no site rule fits: hosts and paths that sell gambling, adult content or pills.
-SPAM_GLOBS = (
-    "*casino*", "*casino*/**", "*poker*", "*poker*/**", "*porn*", "*porn*/**", "*xxx*", "*xxx*/**",
-    "*viagra*", "*viagra*/**", "*/**online-casino**", "*/**free-porn**",
+#: Words that hosts selling gambling, adult content, pills, loans or copied goods put in their names.
+SPAM_HOST_WORDS = (
+    "casino", "poker", "jackpot", "sportsbook", "bet365", "slots-online", "online-slots", "free-spins", "roulette",
+    "porn", "xxx", "camgirl", "sexcam", "escort-service", "hentai", "adult-dating", "hookup",
+    "viagra", "cialis", "levitra", "tramadol", "xanax", "online-pharmacy", "canadian-pharmacy", "diet-pills",
+    "payday-loan", "fast-cash", "get-rich", "binary-options", "replica-watch", "fake-id", "essay-writing-service",
+    "buy-followers", "free-backlinks",
 )
+#: Phrases that mark a page as spam on any host; single words would hit news and dictionaries.
+SPAM_PATH_PHRASES = (
+    "online-casino", "casino-bonus", "free-spins", "free-porn", "porn-video", "sex-cam", "buy-viagra", "cheap-viagra",
+    "buy-cialis", "cheap-cialis", "buy-xanax", "buy-tramadol", "no-prescription", "payday-loan", "replica-watches",
+    "buy-followers", "essay-writing-service",
+)
+
+
+def spam_globs(host_words: Sequence[str] = SPAM_HOST_WORDS, path_phrases: Sequence[str] = SPAM_PATH_PHRASES) -> list[str]:
+    """Globs for hosts that contain one of the words and paths that contain one of the phrases."""
+    return [g for w in host_words for g in (f"*{w}*", f"*{w}*/**")] + [f"*/**{p}**" for p in path_phrases]
 
 
 class GlobAutomaton:
     """Simulates all ``globs`` on batches of strings."""
 
+    #: State words held at a time, 32 MB; more strings than that are read in blocks.
+    block_words = 1 << 22
+
     def __init__(self, globs: Sequence[str]):
         states: list[tuple[int | None, str]] = []  # (byte that enters the state, wildcard it can wait in)
         self.final: list[int] = []
@@ -83,6 +100,10 @@ class GlobAutomaton:
 
     def match(self, texts: Sequence[str]) -> np.ndarray:
         """Boolean matrix (text, glob): does the whole text fit the glob?"""
+        rows = max(1, self.block_words // len(self.start))
+        return np.concatenate([self._match_block(texts[k : k + rows]) for k in range(0, max(1, len(texts)), rows)])
+
+    def _match_block(self, texts: Sequence[str]) -> np.ndarray:
         data = [t.encode("utf-8", "replace") for t in texts]
         size = np.array([len(d) for d in data], np.int64)
         order = np.argsort(-size, kind="stable")
@@ -117,27 +138,30 @@ def url_path(url: Column) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[SiteRule], spam_globs: Sequence[str] = SPAM_GLOBS, url: str = "url"
+    pages: DataFrame, rules: Sequence[SiteRule], spam: Sequence[str] | None = None, url: str = "url"
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (replacing columns of those names).
 
     The longest fitting site rule decides (ties: the longer host, then ``block``) and is named
-    in ``rule``.  Where none fits, ``rule`` is null and a URL is blocked if a spam glob fits it,
-    else allowed.  A null URL, or one without ``://``, has an empty host and path and is allowed.
+    in ``rule``.  Where none fits, ``rule`` is null and a URL is blocked if one of the ``spam``
+    globs fits it (by default those of ``spam_globs``), else allowed.  A null URL, or one without
+    ``://``, has an empty host and path and is allowed.  Repeated rows stay, each with the same result.
     """
     prepare(pages.sparkSession)
     ranked = sorted(rules, key=lambda r: (-len(r.name), -len(r.host), r.verdict != "block", r.name))
-    owner = [k for k, r in enumerate(ranked) for _ in r.globs()] + [len(ranked)] * len(spam_globs)
-    automaton = GlobAutomaton([g for r in ranked for g in r.globs()] + list(spam_globs))
-    names = [r.name for r in ranked] + [None, None]
-    verdicts = [r.verdict for r in ranked] + ["block", "allow"]
+    spam = spam_globs() if spam is None else list(spam)
+    by_rule = [r.globs() for r in ranked] + ([spam] if spam else [])
+    automaton = GlobAutomaton([g for globs in by_rule for g in globs])
+    starts = np.cumsum([0, *map(len, by_rule)])[:-1]
+    names = [r.name for r in ranked] + [None] * (2 if spam else 1)
+    verdicts = [r.verdict for r in ranked] + (["block", "allow"] if spam else ["allow"])
 
     @F.pandas_udf("rule string, verdict string")
     def verdict_of(host: pd.Series, path: pd.Series) -> pd.DataFrame:
         hits = automaton.match(("." + host + path).tolist())
         fits = np.ones((len(hits), len(verdicts)), bool)
-        for k in range(len(verdicts) - 1):
-            fits[:, k] = hits[:, [g for g, o in enumerate(owner) if o == k]].any(axis=1)
+        if by_rule:
+            fits[:, :-1] = np.logical_or.reduceat(hits, starts, axis=1)
         first = fits.argmax(axis=1)
         return pd.DataFrame({"rule": [names[k] for k in first], "verdict": [verdicts[k] for k in first]})
 

@@ -1,6 +1,7 @@
 """Mixing, sharding, search, pages and URLs, against brute force over small made-up rows."""
 
 import fnmatch
+import re
 import time
 
 import numpy as np
@@ -153,6 +154,28 @@ def test_automaton_matches_fnmatch():
     assert GlobAutomaton(globs).match(texts).tolist() == want
 
 
+def as_pattern(glob):
+    """The glob as a regular expression."""
+    return re.compile("".join({"**": ".*", "*": "[^/]*"}.get(p, re.escape(p)) for p in re.split(r"(\*\*|\*)", glob)), re.DOTALL)
+
+
+def test_thousands_of_globs_with_both_wildcards():
+    rng = np.random.default_rng(4)
+    pieces = ["a", "b", "ab", "/", "*", "**", "é"]
+    globs = list({re.sub(r"\*{3,}", "**", "".join(rng.choice(pieces, rng.integers(1, 9)))) for _ in range(3000)})
+    texts = ["", *("".join(rng.choice(list("ab/é"), rng.integers(1, 14))) for _ in range(150))]
+    automaton = GlobAutomaton(globs)
+    automaton.block_words = 40 * len(automaton.start)  # several blocks
+    patterns = [as_pattern(g) for g in globs]
+    assert automaton.match(texts).tolist() == [[p.fullmatch(t) is not None for p in patterns] for t in texts]
+
+
+def test_urls_without_rules_or_spam_globs(spark):
+    urls = spark.createDataFrame([("http://my-casino.com/",), ("http://news.com/a/buy-viagra-now",), ("http://news.com/casino-fire",)], "url string")
+    assert [r["verdict"] for r in judge_urls(urls, []).collect()] == ["block", "block", "allow"]
+    assert [r["verdict"] for r in judge_urls(urls, [], spam=[]).collect()] == ["allow"] * 3
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert mix_sources(none).count() == shard_documents(none, 4).count() == 0
