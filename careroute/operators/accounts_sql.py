@@ -219,3 +219,15 @@ SELECT patient_id, rank, councillor_id, distance_m FROM (
          CAST(row_number() OVER (PARTITION BY patient_id ORDER BY distance_m, councillor_id) AS INTEGER) AS rank
   FROM pairs WHERE p_user IS DISTINCT FROM c_user) WHERE rank <= 3
 """
+
+NEARER_SAME_SPECIALTY_SQL = "WITH " + LOCATED_POINTS_CTE + """
+, skilled AS (
+  SELECT pairs.*, c.specialty FROM pairs JOIN councillors c ON c.id = pairs.councillor_id WHERE c.specialty IS NOT NULL),
+asked AS (
+  SELECT DISTINCT s.* FROM pair_requests r JOIN skilled s ON s.patient_id = r.patient_id AND s.councillor_id = r.councillor_id)
+SELECT a.patient_id, a.councillor_id, any_value(a.distance_m) AS distance_m,
+       arg_min(o.councillor_id, (o.distance_m, o.councillor_id)) AS alternative_id, min(o.distance_m) AS alternative_distance_m
+FROM asked a JOIN skilled o ON o.patient_id = a.patient_id AND o.specialty = a.specialty AND o.distance_m < a.distance_m
+WHERE o.c_user IS DISTINCT FROM o.p_user
+GROUP BY a.patient_id, a.councillor_id
+"""

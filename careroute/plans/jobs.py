@@ -616,6 +616,12 @@ def patient_nearest_councillors(spark: SparkSession, base: str) -> DataFrame:
     return nearest(located_points(patients, accounts), located_points(councillors, accounts), k=3)
 
 
+def nearer_same_specialty(spark: SparkSession, base: str) -> DataFrame:
+    from careroute.operators.proximity import nearer_of_same_specialty
+
+    return nearer_of_same_specialty(*_t(spark, base, "pair_requests", "patients", "councillors", "accounts"))
+
+
 def councillors_within_radius(spark: SparkSession, base: str) -> DataFrame:
     from careroute.operators.proximity import located_points, within_radius
 

@@ -47,6 +47,7 @@ CASES = {
     "snapshot_councillor_locations": S.LOCATED_COUNCILLORS_SQL,
     "merge_account_snapshots": S.MERGED_ACCOUNTS_SQL,
     "councillors_within_radius": S.COUNCILLORS_WITHIN_RADIUS_SQL,
+    "nearer_same_specialty": S.NEARER_SAME_SPECIALTY_SQL,
     "patient_nearest_councillors": S.PATIENT_NEAREST_COUNCILLORS_SQL,
     "kv_apply_deletes": KS.KV_APPLY_DELETES_SQL,
     "kv_latest": KS.KV_LATEST_SQL,
