@@ -1,5 +1,7 @@
 """Learned travel time, capacity-bounded assignment and service areas."""
 
+from collections import Counter
+
 import duckdb
 from pyspark.sql import functions as F
 
@@ -58,6 +60,24 @@ def test_first_round_goes_to_nearest(spark):
     assert sorted(out.collect()) == sorted(near.collect())
 
 
+def test_a_crowd_at_one_point_needs_few_rounds(spark):
+    point = "id long, user_id long, lat double, lng double"
+    crowd = spark.createDataFrame([(i, i, 0.0, 0.0) for i in range(120)], point)
+    far = spark.createDataFrame([(i, 1000 + i, 47.0, i / 100) for i in range(40)], point).withColumn("capacity", F.lit(3))
+    rows = assign(crowd, far).collect()
+    load = Counter(r.councillor_id for r in rows)
+    assert len({r.patient_id for r in rows}) == len(rows) == 120
+    assert load == {i: 3 for i in range(40)}
+    assert max(r["round"] for r in rows) <= 20
+
+
+def test_a_patient_is_not_assigned_to_themselves(spark):
+    point = "id long, user_id long, lat double, lng double"
+    people = spark.createDataFrame([(1, 7, 47.0, 8.0)], point)
+    rows = assign(people, people.withColumn("capacity", F.lit(3))).collect()
+    assert [(r.patient_id, r.councillor_id, r.status) for r in rows] == [(1, None, "no_capacity")]
+
+
 def test_service_areas_cover_patients(spark):
     base = data_dir("sf0.01")
     out = jobs.service_area_clusters(spark, base)
