@@ -14,12 +14,15 @@ from decimal import Decimal
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from careroute.session import materialized, ship_package
 
 DOCUMENT = "namespace string, field string, value string"
 
+#: Tasks that share the documents, for each core: enough that a slow one holds up little.
+TASKS_A_CORE = 3
+
 
 class StoreClient(Protocol):
     """What a store must offer.  Calls may fail with OSError (lost connections and timeouts are)."""
@@ -70,22 +73,29 @@ def in_batches(batches: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[str
 
 
 def sync_documents(
-    docs: DataFrame, connect: Callable[[], StoreClient], batch: int = 500, tries: int = 5, wait: float = 0.5, connections: int | None = None
+    docs: DataFrame, connect: Callable[[], StoreClient], batch: int = 500, tries: int = 5, wait: float = 0.5, connections: int | None = None,
+    together: Column | None = None,
 ) -> DataFrame:
     """Put those of ``docs`` (namespace, field, value) into the store that it lacks or has otherwise.
 
     ``connect`` is called once per task and must be picklable.  Values are compared as parsed JSON:
     spacing, escaping and the order of members don't matter.  A call that fails is repeated, up to
     ``tries`` times; after that the job fails, and the next run sends what is still due.
-    ``connections`` limits how many tasks talk to the store at once.  ``docs`` should have one row
+    Documents are dealt evenly to tasks, however few files or tasks they come from; ``connections``
+    limits how many tasks talk to the store at once.  Documents that agree in ``together``, such as
+    the store's own partition of their field, go to one task, one after another.  ``docs`` should have one row
     per namespace and field; rows with a null in any column are left out.  Nothing is deleted.
 
     Returns the documents that were sent, one row each; none if the store was up to date.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    known = docs.select("namespace", "field", "value").dropna()
-    known = materialized(known.coalesce(connections) if connections else known, "store_documents")
+    tasks = connections or TASKS_A_CORE * spark.sparkContext.defaultParallelism
+
+    def dealt(df: DataFrame) -> DataFrame:
+        if together is None:
+            return df.repartition(tasks, "namespace", "field")
+        return df.repartition(tasks, together).sortWithinPartitions(together)
 
     def due(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store = connect()
@@ -100,6 +110,6 @@ def sync_documents(
             insist(lambda: store.put_many(namespace, values), tries, wait)
             yield pd.DataFrame({"namespace": [namespace], "sent": [len(values)]})
 
-    missing = materialized(known.mapInPandas(due, DOCUMENT), "store_due")
-    materialized(missing.mapInPandas(send, "namespace string, sent long"), "store_sent")
+    missing = materialized(dealt(docs.select("namespace", "field", "value").dropna()).mapInPandas(due, DOCUMENT), "store_due")
+    materialized(dealt(missing).mapInPandas(send, "namespace string, sent long"), "store_sent")
     return missing

@@ -4,6 +4,8 @@ import json
 import os
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from careroute.plans import jobs
 from careroute.sinks.external_store import parsed, sync_documents
@@ -58,6 +60,24 @@ def test_only_new_and_changed_documents_are_sent(spark, scratch):
     assert sync_documents(df, store, wait=0.01, connections=1).count() == 0
 
 
+def test_documents_of_one_file_are_dealt_to_all_tasks(spark, scratch):
+    docs = [("a", str(k), "{}") for k in range(400)]
+    df = spark.createDataFrame(docs, "namespace string, field string, value string").coalesce(1)
+    calls = os.path.join(scratch, "calls")
+    os.mkdir(calls)
+
+    class Counted(FakeStore):
+        def put_many(self, namespace, values):
+            super().put_many(namespace, values)
+            with open(os.path.join(calls, f"{TaskContext.get().partitionId()} {min(values)}"), "w") as f:
+                f.write(" ".join(values))
+
+    assert sync_documents(df, Counted(scratch), together=F.col("field").cast("int") % 40).count() == 400
+    sent = [(name.split()[0], {int(f) % 40 for f in open(os.path.join(calls, name)).read().split()}) for name in os.listdir(calls)]
+    assert len({task for task, _ in sent}) > 4
+    assert sum(len(slots) for _, slots in sent) == 40
+
+
 def test_a_lasting_failure_stops_the_job(spark, scratch):
     df = spark.createDataFrame([("a", "1", "{}")], "namespace string, field string, value string")
     with pytest.raises(Exception, match="made up for this test"):
