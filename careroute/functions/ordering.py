answers_when_asked: shuffle requests once to find the version of their time

Symptom: Each of the three lookups of what held at a time shuffled every request twice, once into ranges and once more to carry versions forward in them.
Evidence: Over 0.08 GB of input, 579 MB of shuffle were written and 771 MB read; the two shuffles of requests in the three lookups wrote 399 MB.
Fix: Only a key with more rows than a fraction of a task's share is dealt out by ranges now. All other keys are shuffled once, and requests without a key not at all.
Effect: at 1 GB of input CPU 988 -> 843 s, shuffle 5.94 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 4068 -> 3010 s, shuffle 35.87 -> 20.39 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1138 -> 972 s, shuffle 6.00 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 410 MB.

@@ -10,6 +10,7 @@ offset table has at most one row per (partition, key) slice.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,8 +54,8 @@ def as_of(
     That is the row of ``versions`` with equal keys and the latest ``since`` not after ``at``; it is
     added as the struct ``version``, null if there is none or a key is null.  A key should have one
     version per instant.  Rows and versions are sorted together by key and time, and versions carried
-    forward, first within ranges and then from range to range.  So the work is linear in
-    both, also for a key with very many of each.
+    forward.  So the work is linear in both, also for a key with very many of each: a key with more
+    than a task's fair share is sorted in ranges, and versions carried from range to range.
     """
     n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = [f"_key{k}" for k in range(len(keys))]
@@ -62,14 +63,27 @@ def as_of(
     row, version = F.struct(*rows.columns), F.struct(*versions.columns)
     both = versions.dropna(subset=list(keys)).select(*key_of, F.col(since).alias("_time"), F.lit(0).alias("_asks"), version.alias("version")).unionByName(
         rows.select(*key_of, F.col(at).alias("_time"), F.lit(1).alias("_asks"), row.alias("_row")), allowMissingColumns=True
-    )
+    ).checkpoint()
     order = ["_time", "_asks"]
-    ranged = both.repartitionByRange(n, *names, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
-    so_far = Window.partitionBy("_slice", *names).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("version", F.last("version", ignorenulls=True).over(so_far)).where("_row is not null")
 
+    def carried_forward(part: DataFrame, groups: Sequence[str]) -> DataFrame:
+        so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return part.withColumn("version", F.last("version", ignorenulls=True).over(so_far)).where("_row is not null")
+
+    whole = reduce(Column.__and__, [F.col(name).isNotNull() for name in names])
+    keyed = both.where(whole)
+    # Only 4 n keys can have so many rows, at any size of the tables, so the list can go to every task.
+    share = both.count() / (4 * n)
+    busy = F.broadcast(keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > share).select(*names).checkpoint())
+    calm = carried_forward(keyed.join(busy, names, "left_anti"), names)
+
+    ranged = keyed.join(busy, names, "left_semi").repartitionByRange(n, *names, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    local = carried_forward(ranged, ["_slice", *names])
     # A range begins within a key at most once, so few keys need a version from an earlier range.
     newest = ranged.groupBy("_slice", *names).agg(F.max_by("version", F.when(F.col("version").isNotNull(), F.col("_time"))).alias("_newest"))
     earlier = Window.partitionBy(*names).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = newest.withColumn("_carried", F.last("_newest", ignorenulls=True).over(earlier)).where("_carried is not null").drop("_newest")
-    return local.join(carried, ["_slice", *names], "left").select("_row.*", F.coalesce("version", "_carried").alias("version"))
+    sliced = local.join(carried, ["_slice", *names], "left").withColumn("version", F.coalesce("version", "_carried"))
+
+    parts = [part.select("_row", "version") for part in (both.where(~whole), calm, sliced)]
+    return reduce(DataFrame.unionByName, parts).select("_row.*", "version")

@@ -30,3 +30,14 @@ def test_a_busy_key_takes_linear_work(spark):
     began = time.time()
     got = as_of(asked, versions, ["k"], "t", "since").where("version.since = t - 1").count()
     assert got == n and time.time() - began < 60
+
+
+def test_only_busy_keys_are_dealt_out_by_range(spark, monkeypatch):
+    frame, dealt = type(spark.range(0)), []
+    by_range = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda self, *a: dealt.append(self.select("_key0").distinct().collect()) or by_range(self, *a))
+    versions = spark.range(100).select((F.col("id") % 50).alias("k"), F.col("id").alias("since"))
+    asked = spark.range(1000).select(F.when(F.col("id") % 4 == 0, 7).when(F.col("id") % 4 > 1, F.col("id") % 60).alias("k"), (F.col("id") + 100).alias("t"))
+    got = as_of(asked, versions, ["k"], "t", "since", num_partitions=4).collect()
+    assert [[r[0] for r in keys] for keys in dealt] == [[7]]
+    assert len(got) == 1000 and all((r["version"] and r["version"]["since"]) == (r["k"] + 50 if r["k"] is not None and r["k"] < 50 else None) for r in got)
